@@ -1,0 +1,63 @@
+"""Reference SQL: independent set-based statements of what the jobs compute.
+
+Each constant is a DuckDB query over the pipeline tables registered as views
+under their own names (``raw_orders``, ``batch_manifests`` ...). Tests run it
+next to the Spark job and compare the rows. Timestamps are returned as naive
+UTC values, matching Spark's output in a UTC session.
+"""
+
+# One manifest per batch (latest arrival), and every file's first problem.
+LATEST_MANIFESTS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY arrived_at DESC) AS rn
+  FROM batch_manifests) WHERE rn = 1
+"""
+
+FILE_PROBLEMS_SQL = f"""
+SELECT x.batch_id, x.pos,
+  CASE WHEN o.file_key IS NULL THEN 'missing file ' || x.f.key
+       WHEN o.size_bytes IS DISTINCT FROM x.f.bytes THEN 'size mismatch on ' || x.f.key
+       WHEN o.md5 IS DISTINCT FROM x.f.checksum THEN 'checksum mismatch on ' || x.f.key END AS problem
+FROM (SELECT batch_id, generate_subscripts(files, 1) AS pos, unnest(files) AS f
+      FROM ({LATEST_MANIFESTS_SQL})) x
+LEFT JOIN object_listing o ON o.file_key = x.f.key
+"""
+
+ARRIVAL_VERDICTS_SQL = f"""
+WITH m AS ({LATEST_MANIFESTS_SQL}),
+p AS (SELECT batch_id, arg_min(problem, pos) AS problem FROM ({FILE_PROBLEMS_SQL})
+      WHERE problem IS NOT NULL GROUP BY batch_id)
+SELECT m.batch_id, m.entity, r.reason = 'ok' AS ok, r.reason
+FROM m LEFT JOIN p USING (batch_id),
+LATERAL (SELECT CASE WHEN m.row_count IS NULL OR m.row_count <= 0 THEN 'row_count is zero'
+                     ELSE coalesce(p.problem, 'ok') END AS reason) r
+"""
+
+ADMITTED_SQL = f"""
+SELECT m.batch_id, m.entity, m.ingest_date, timezone('UTC', m.arrived_at) AS arrived_at
+FROM ({LATEST_MANIFESTS_SQL}) m JOIN ({ARRIVAL_VERDICTS_SQL}) v USING (batch_id)
+WHERE v.ok
+"""
+
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+
+# Silver orders: typed, null-checked, latest arrival wins per (order_id, ingest_date).
+SILVER_REFINE_ORDERS_SQL = f"""
+WITH a AS ({ADMITTED_SQL}),
+t AS (
+  SELECT r.order_id,
+    CASE WHEN regexp_matches(r.order_date, '{TIMESTAMP_PATTERN}')
+         THEN try_cast(replace(r.order_date, 'T', ' ') AS TIMESTAMP) END AS order_date,
+    r.order_customer_id, nullif(r.order_status, '') AS order_status,
+    r.ingest_date, r.batch_id, a.arrived_at AS arr
+  FROM raw_orders r JOIN a ON r.batch_id = a.batch_id),
+c AS (SELECT *, (order_id IS NULL OR order_date IS NULL OR order_customer_id IS NULL
+                 OR order_status IS NULL) AS bad FROM t)
+SELECT order_id, order_date, order_customer_id, order_status, ingest_date, batch_id,
+  CASE WHEN bad THEN 'null_mandatory'
+       WHEN row_number() OVER (PARTITION BY order_id, ingest_date, bad
+            ORDER BY arr DESC NULLS LAST, order_date DESC NULLS LAST,
+                     order_customer_id DESC NULLS LAST, order_status DESC NULLS LAST) = 1 THEN NULL
+       ELSE 'duplicate_pk' END AS reject_reason
+FROM c
+"""
