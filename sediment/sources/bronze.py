@@ -157,7 +157,12 @@ def part_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def record_counts(spark: SparkSession, folder: str | list[str], n_columns: int) -> DataFrame:
-    """CSV records per part file, and how many have the wrong field count."""
+    """CSV records per part file, and how many have the wrong field count.
+
+    A record whose field count differs from ``n_columns`` is caught by the
+    reader's corrupt-record column. Spark refuses a scan that needs only that
+    column, so the check also reads the first parsed field.
+    """
     schema = T.StructType(
         [T.StructField(f"c{i}", T.StringType()) for i in range(n_columns)]
         + [T.StructField("_corrupt", T.StringType())]
@@ -170,9 +175,11 @@ def record_counts(spark: SparkSession, folder: str | list[str], n_columns: int)
         .option("pathGlobFilter", "*.csv")
         .csv(folder)
     )
+    # Always true, but it makes the scan need a parsed field as well.
+    parsed = F.length(F.coalesce(F.col("c0"), F.lit(""))) >= 0
     return df.groupBy(F.col("_metadata.file_path").alias("path")).agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.count_if(F.col("_corrupt").isNotNull()).cast("bigint").alias("malformed_rows"),
+        F.count_if(F.col("_corrupt").isNotNull() & parsed).cast("bigint").alias("malformed_rows"),
     )
 
 
@@ -267,3 +274,40 @@ def scan_delimited(spark: SparkSession, folder: str, contract: EntityContract, w
     )
     df = spark.read.schema(schema).options(**CSV_READ_OPTIONS).option("pathGlobFilter", "*.csv").csv(folder)
     return df.na.fill("", subset=names)
+
+
+def content_check(spark: SparkSession, root: str, manifests: DataFrame) -> DataFrame:
+    """Recount each manifest file's CSV records and sniff their field counts.
+
+    Per manifest file: the rows it claims, the records actually in the file
+    (a truncated last record included), and the records whose field count
+    differs from the manifest schema's column count. Each entity's folder is
+    read once per schema width in use; quoted commas and line breaks do not
+    split fields or records.
+    """
+    files = manifests.select(
+        "batch_id", "entity", F.size("schema").alias("width"), F.explode("files").alias("f")
+    ).select("batch_id", "entity", "width", F.col("f.key").alias("file_key"), F.col("f.rows").alias("manifest_rows"))
+    shapes = files.select("entity", "width").distinct().collect()
+    counted = []
+    for shape in shapes:
+        folder = entity_folder(root, shape["entity"])
+        per_file = record_counts(spark, folder, shape["width"]).select(
+            _key_below(F.col("path"), root).alias("file_key"),
+            F.col("rows").alias("counted_rows"),
+            "malformed_rows",
+            F.lit(shape["entity"]).alias("entity"),
+            F.lit(shape["width"]).alias("width"),
+        )
+        counted.append(per_file)
+    if not counted:
+        return files.select("batch_id", "file_key", "manifest_rows").withColumn("counted_rows", F.lit(0))
+    counts = reduce(lambda a, b: a.unionByName(b), counted)
+    joined = files.join(counts, ["entity", "width", "file_key"], "left")
+    counted_rows = F.coalesce("counted_rows", F.lit(0)).cast("bigint")
+    malformed = F.coalesce("malformed_rows", F.lit(0)).cast("bigint")
+    return joined.select(
+        "batch_id", "file_key", F.col("manifest_rows").cast("bigint"), counted_rows.alias("counted_rows"),
+        malformed.alias("malformed_rows"),
+        ((counted_rows == F.col("manifest_rows")) & (malformed == 0)).alias("ok"),
+    )
