@@ -72,15 +72,7 @@ def replay_batches(winners: DataFrame, order: DataFrame, keys: list[str], column
     from later batches keep their last row. A map-side combined aggregation,
     so a hot key is reduced before it is shuffled.
     """
-    payload = [c for c in columns if c not in keys]
-    ordered = winners.join(order, "batch_id")
-    ranking = F.struct(F.col("_applied_at"), F.col("batch_id"), *[F.col(c) for c in payload])
-    latest = ordered.groupBy(*keys).agg(F.max(ranking).alias("_g"))
-    return latest.select(
-        *[F.col(k) for k in keys],
-        *[F.col(f"_g.{c}").alias(c) for c in payload],
-        F.col("_g.batch_id").alias("batch_id"),
-    ).select(*columns, "batch_id")
+    return _latest_per_key(winners.join(order, "batch_id"), keys, columns)
 
 
 def column_stats(df: DataFrame) -> DataFrame:
@@ -122,3 +114,36 @@ def _as_text(c, type_name: str):
     if type_name in ("double", "float"):
         return F.when(c.isNotNull(), F.regexp_replace(c.cast("decimal(38,10)").cast("string"), r"\.?0+$", ""))
     return c.cast("string")
+
+
+def apply_batches(gold: DataFrame, winners: DataFrame, order: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """Gold after applying the batches of ``winners`` onto an existing gold table.
+
+    Rows an earlier attempt of any applied batch wrote are retracted first;
+    then, per key, the row of the latest-arriving batch wins among the
+    remaining gold rows and the applied batches' rows. Applying batches in
+    arrival order one at a time gives the same table; an older batch applied
+    late never displaces a newer gold row. Gold rows whose batch has no known
+    arrival rank below every applied batch.
+    """
+    applied = winners.select("batch_id").distinct()
+    kept = gold.join(applied, "batch_id", "left_anti")
+    ranked_gold = kept.join(order, "batch_id", "left").withColumn(
+        "_applied_at", F.coalesce(F.col("_applied_at"), F.lit("0001-01-01 00:00:00").cast("timestamp"))
+    )
+    ranked_new = winners.join(order, "batch_id")
+    both = ranked_gold.select(*columns, "batch_id", "_applied_at").unionByName(
+        ranked_new.select(*columns, "batch_id", "_applied_at")
+    )
+    return _latest_per_key(both, keys, columns)
+
+
+def _latest_per_key(ranked: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    payload = [c for c in columns if c not in keys]
+    ranking = F.struct(F.col("_applied_at"), F.col("batch_id"), *[F.col(c) for c in payload])
+    latest = ranked.groupBy(*keys).agg(F.max(ranking).alias("_g"))
+    return latest.select(
+        *[F.col(k) for k in keys],
+        *[F.col(f"_g.{c}").alias(c) for c in payload],
+        F.col("_g.batch_id").alias("batch_id"),
+    ).select(*columns, "batch_id")
