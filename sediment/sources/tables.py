@@ -51,13 +51,19 @@ def with_row_uid(df: DataFrame) -> DataFrame:
 
 
 def with_generated_uid(df: DataFrame) -> DataFrame:
-    """Row identity for DataFrames built in memory (small inputs, tests)."""
+    """Row identity for DataFrames that do not come straight from files.
+
+    Generated ids depend on task order, so they are written once to the
+    shared checkpoint folder; every later use (the winner search and the
+    classification both read it) sees the same id for the same row.
+    """
     if ROW_UID in df.columns:
         return df
-    return df.withColumn(
-        ROW_UID,
-        F.struct(F.spark_partition_id().cast("long").alias("file"), F.monotonically_increasing_id().alias("row")),
-    )
+    from sediment.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    ident = F.struct(F.lit(0).cast("long").alias("file"), F.monotonically_increasing_id().alias("row"))
+    return df.withColumn(ROW_UID, ident).checkpoint(eager=True)
 
 
 def manifests(spark: SparkSession, base: str) -> DataFrame:
