@@ -61,3 +61,251 @@ SELECT order_id, order_date, order_customer_id, order_status, ingest_date, batch
        ELSE 'duplicate_pk' END AS reject_reason
 FROM c
 """
+
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+
+_KINDS = {
+    # entity: [(column, kind)] in contract order; kind as in the contracts
+    "departments": [("department_id", "id"), ("department_name", "string")],
+    "categories": [("category_id", "id"), ("category_department_id", "id"), ("category_name", "string")],
+    "customers": [("customer_id", "id"), ("customer_fname", "string"), ("customer_lname", "string"),
+                  ("customer_email", "pii"), ("customer_password", "pii"), ("customer_street", "string"),
+                  ("customer_city", "string"), ("customer_state", "string"), ("customer_zipcode", "string")],
+    "products": [("product_id", "id"), ("product_category_id", "id"), ("product_name", "string"),
+                 ("product_description", "string"), ("product_price", "float"), ("product_image", "string")],
+    "orders": [("order_id", "id"), ("order_date", "timestamp"), ("order_customer_id", "id"),
+               ("order_status", "string")],
+    "order_items": [("order_item_id", "id"), ("order_item_order_id", "id"), ("order_item_product_id", "id"),
+                    ("order_item_quantity", "int"), ("order_item_subtotal", "float"),
+                    ("order_item_product_price", "float")],
+}
+_MANDATORY = {
+    "departments": ["department_id", "department_name"],
+    "categories": ["category_id", "category_department_id", "category_name"],
+    "customers": ["customer_id", "customer_fname", "customer_lname", "customer_email"],
+    "products": ["product_id", "product_category_id", "product_name"],
+    "orders": ["order_id", "order_date", "order_customer_id", "order_status"],
+    "order_items": ["order_item_id", "order_item_order_id", "order_item_product_id", "order_item_quantity",
+                    "order_item_subtotal"],
+}
+
+
+def _typed(column: str, kind: str) -> str:
+    if kind == "id":
+        return column
+    if kind == "string":
+        return f"nullif({column}, '')"
+    if kind == "pii":
+        return f"sha256(nullif({column}, ''))"
+    if kind == "int":
+        return f"CASE WHEN regexp_matches({column}, '{INTEGER_PATTERN}') THEN try_cast({column} AS INTEGER) END"
+    if kind == "float":
+        return f"CASE WHEN regexp_matches({column}, '{DECIMAL_PATTERN}') THEN try_cast({column} AS DOUBLE) END"
+    return (f"CASE WHEN regexp_matches({column}, '{TIMESTAMP_PATTERN}') "
+            f"THEN try_cast(replace({column}, 'T', ' ') AS TIMESTAMP) END")
+
+
+def _typed_select(entity: str, extras: tuple[str, ...] = ()) -> str:
+    cols = [f"{_typed(c, k)} AS {c}" for c, k in _KINDS[entity]]
+    cols += [f"nullif({c}, '') AS {c}" for c in extras]
+    return ", ".join(cols)
+
+
+def _silver_sql(entity: str, extras: tuple[str, ...] = ()) -> str:
+    names = [c for c, _ in _KINDS[entity]]
+    key = names[0]
+    bad = " OR ".join(f"{c} IS NULL" for c in _MANDATORY[entity])
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in ["arr", *names[1:], *extras])
+    out = ", ".join([*names, *extras])
+    return f"""
+WITH a AS ({ADMITTED_SQL}),
+t AS (SELECT {_typed_select(entity, extras)}, r.ingest_date, r.batch_id, a.arrived_at AS arr
+      FROM raw_{entity} r JOIN a ON r.batch_id = a.batch_id),
+c AS (SELECT *, ({bad}) AS bad FROM t)
+SELECT {out}, ingest_date, batch_id,
+  CASE WHEN bad THEN 'null_mandatory'
+       WHEN row_number() OVER (PARTITION BY {key}, ingest_date, bad ORDER BY {order}) = 1 THEN NULL
+       ELSE 'duplicate_pk' END AS reject_reason
+FROM c
+"""
+
+
+SILVER_REFINE_ORDER_ITEMS_SQL = _silver_sql("order_items")
+SILVER_REFINE_CUSTOMERS_SQL = _silver_sql("customers", ("customer_segment",))
+SILVER_REFINE_PRODUCTS_SQL = _silver_sql("products")
+
+SILVER_REFINE_DIMENSIONS_SQL = f"""
+SELECT 'departments' AS entity, department_id AS id, CAST(NULL AS BIGINT) AS parent_id,
+       department_name AS name, ingest_date, batch_id, reject_reason
+FROM ({_silver_sql("departments")})
+UNION ALL
+SELECT 'categories', category_id, category_department_id, category_name, ingest_date, batch_id, reject_reason
+FROM ({_silver_sql("categories")})
+"""
+
+
+def _gold_sql(silver_sql: str, key: str, columns: list[str]) -> str:
+    cols = ", ".join(columns)
+    return f"""
+WITH w AS (SELECT * FROM ({silver_sql}) WHERE reject_reason IS NULL),
+m AS (SELECT batch_id, timezone('UTC', arrived_at) AS applied FROM ({LATEST_MANIFESTS_SQL}))
+SELECT {cols}, batch_id FROM (
+  SELECT w.*, row_number() OVER (PARTITION BY {key} ORDER BY m.applied DESC, w.batch_id DESC) AS rn
+  FROM w JOIN m USING (batch_id)) WHERE rn = 1
+"""
+
+
+GOLD_MERGE_ORDERS_SQL = _gold_sql(SILVER_REFINE_ORDERS_SQL, "order_id", [c for c, _ in _KINDS["orders"]])
+GOLD_MERGE_ORDER_ITEMS_SQL = _gold_sql(SILVER_REFINE_ORDER_ITEMS_SQL, "order_item_id",
+                                       [c for c, _ in _KINDS["order_items"]])
+GOLD_MERGE_CUSTOMERS_SQL = _gold_sql(SILVER_REFINE_CUSTOMERS_SQL, "customer_id",
+                                     [c for c, _ in _KINDS["customers"]] + ["customer_segment"])
+GOLD_MERGE_PRODUCTS_SQL = _gold_sql(SILVER_REFINE_PRODUCTS_SQL, "product_id", [c for c, _ in _KINDS["products"]])
+GOLD_MERGE_DIMENSIONS_SQL = _gold_sql(SILVER_REFINE_DIMENSIONS_SQL, "entity, id", ["entity", "id", "parent_id", "name"])
+
+ORDER_STATUS_COUNTS_SQL = f"""
+SELECT order_status, count(*) AS orders FROM ({GOLD_MERGE_ORDERS_SQL})
+WHERE order_date > TIMESTAMP '2024-02-10 00:00:00' AND order_date <= TIMESTAMP '2024-02-20 00:00:00'
+GROUP BY order_status
+"""
+
+# Typed order history stamped with its batch's arrival (or the run time).
+ORDER_HISTORY_SQL = f"""
+SELECT {_typed_select("orders")}, r.ingest_date, r.batch_id,
+       coalesce(timezone('UTC', m.arrived_at), TIMESTAMP '2024-03-01 02:00:00') AS batch_ingest_ts
+FROM raw_orders r LEFT JOIN ({LATEST_MANIFESTS_SQL}) m USING (batch_id)
+"""
+
+_HISTORY_RANKED = f"""
+SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY batch_ingest_ts DESC NULLS LAST,
+  order_date DESC NULLS LAST, order_customer_id DESC NULLS LAST, order_status DESC NULLS LAST,
+  ingest_date DESC NULLS LAST, batch_id DESC NULLS LAST) AS rn
+FROM ({ORDER_HISTORY_SQL})
+WHERE order_id IS NOT NULL AND order_date IS NOT NULL AND order_customer_id IS NOT NULL AND order_status IS NOT NULL
+"""
+_HISTORY_COLS = "order_id, order_date, order_customer_id, order_status, ingest_date, batch_id, batch_ingest_ts"
+
+DEDUPE_LATEST_SQL = f"SELECT {_HISTORY_COLS} FROM ({_HISTORY_RANKED}) WHERE rn = 1"
+REJECT_DUPLICATES_SQL = f"SELECT {_HISTORY_COLS}, 'duplicate_pk' AS reject_reason FROM ({_HISTORY_RANKED}) WHERE rn > 1"
+UNION_REJECTS_SQL = f"""
+{REJECT_DUPLICATES_SQL}
+UNION ALL
+SELECT {_HISTORY_COLS}, 'null_mandatory' FROM ({ORDER_HISTORY_SQL})
+WHERE order_id IS NULL OR order_date IS NULL OR order_customer_id IS NULL OR order_status IS NULL
+"""
+STAMP_INGEST_SQL = f"""
+SELECT r.*, coalesce(timezone('UTC', m.arrived_at), TIMESTAMP '2024-03-01 02:00:00') AS batch_ingest_ts
+FROM raw_orders r LEFT JOIN ({LATEST_MANIFESTS_SQL}) m USING (batch_id)
+"""
+SUBTRACT_INVALID_SQL = f"""
+SELECT DISTINCT order_id, order_date, order_customer_id, order_status, ingest_date, batch_id
+FROM ({ORDER_HISTORY_SQL})
+WHERE order_id IS NOT NULL AND order_date IS NOT NULL AND order_customer_id IS NOT NULL AND order_status IS NOT NULL
+"""
+CONTRACT_CAST_SQL = f"SELECT {_typed_select('order_items')}, ingest_date, batch_id FROM raw_order_items"
+REJECT_NULL_MANDATORY_SQL = f"""
+SELECT *, 'null_mandatory' AS reject_reason FROM ({CONTRACT_CAST_SQL})
+WHERE order_item_id IS NULL OR order_item_order_id IS NULL OR order_item_product_id IS NULL
+   OR order_item_quantity IS NULL OR order_item_subtotal IS NULL
+"""
+MASK_PII_SQL = """
+SELECT * REPLACE (sha256(nullif(customer_email, '')) AS customer_email,
+                  sha256(nullif(customer_password, '')) AS customer_password)
+FROM raw_customers
+"""
+
+_ORDER_TS = (f"CASE WHEN regexp_matches(order_date, '{TIMESTAMP_PATTERN}') "
+             f"THEN try_cast(replace(order_date, 'T', ' ') AS TIMESTAMP) END")
+WATERMARK_FILTER_SQL = f"""
+SELECT * FROM raw_orders
+WHERE {_ORDER_TS} > TIMESTAMP '2024-02-10 00:00:00' AND {_ORDER_TS} <= TIMESTAMP '2024-02-11 00:00:00'
+"""
+WATERMARK_LOOKBACK_SQL = f"""
+SELECT * FROM raw_orders
+WHERE {_ORDER_TS} > TIMESTAMP '2024-02-09 00:00:00' AND {_ORDER_TS} <= TIMESTAMP '2024-02-11 00:00:00'
+"""
+CHILD_SCOPE_SQL = f"""
+SELECT * FROM raw_order_items i
+WHERE i.order_item_order_id IN (SELECT order_id FROM ({WATERMARK_FILTER_SQL}) WHERE order_id IS NOT NULL)
+"""
+SCAN_BRONZE_PRUNED_SQL = "SELECT * FROM raw_orders WHERE ingest_date IN (DATE '2024-02-11', DATE '2024-02-15')"
+
+_STAGE_INDEX = ("CASE stage WHEN 'LANDED' THEN 0 WHEN 'VALIDATED' THEN 1 WHEN 'CRAWLED' THEN 2 "
+                "WHEN 'TRANSFORMED' THEN 3 WHEN 'DQ_PASSED' THEN 4 WHEN 'LOADED' THEN 5 END")
+BATCH_STAGE_SQL = f"""
+WITH e AS (SELECT *, {_STAGE_INDEX} AS idx FROM registry_events),
+top AS (SELECT batch_id, entity, max(idx) AS mi FROM e WHERE idx IS NOT NULL GROUP BY batch_id, entity)
+SELECT t.batch_id, t.entity,
+  ['LANDED', 'VALIDATED', 'CRAWLED', 'TRANSFORMED', 'DQ_PASSED', 'LOADED'][t.mi + 1] AS stage,
+  CAST(t.mi AS INTEGER) AS stage_index,
+  (SELECT timezone('UTC', min(e.updated_at)) FROM e WHERE e.batch_id = t.batch_id AND e.entity = t.entity
+     AND e.idx = t.mi) AS updated_at,
+  EXISTS (SELECT 1 FROM e WHERE e.batch_id = t.batch_id AND e.entity = t.entity AND e.stage = 'QUARANTINED')
+    AS quarantined,
+  t.mi = 5 AS done_loaded
+FROM top t
+"""
+OPEN_BATCH_SQL = f"""
+SELECT entity, batch_id, stage, stage_index, updated_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY entity ORDER BY updated_at DESC, batch_id DESC) AS rn
+  FROM ({BATCH_STAGE_SQL}) WHERE stage_index < 5 AND NOT quarantined) WHERE rn = 1
+"""
+SKIP_PROCESSED_SQL = """
+SELECT DISTINCT batch_id, entity, ingest_date, timezone('UTC', arrived_at) AS arrived_at FROM batch_manifests m
+WHERE NOT EXISTS (SELECT 1 FROM registry_events e WHERE e.batch_id = m.batch_id AND e.entity = m.entity
+  AND e.stage IN ('VALIDATED', 'CRAWLED', 'TRANSFORMED', 'DQ_PASSED', 'LOADED', 'QUARANTINED'))
+"""
+
+_RAW_NULL_CHECKS = " UNION ALL ".join(
+    f"SELECT '{e}' AS entity, batch_id, 'null_check' AS check_name, "
+    f"count(*) FILTER (WHERE {' OR '.join(f'{c} IS NULL' for c in _MANDATORY[e])}) AS failures "
+    f"FROM (SELECT {_typed_select(e)}, batch_id FROM raw_{e}) GROUP BY batch_id"
+    for e in _KINDS
+)
+DQ_NULL_CHECK_SQL = _RAW_NULL_CHECKS
+DQ_DUPLICATE_PK_SQL = " UNION ALL ".join(
+    f"SELECT '{e}' AS entity, batch_id, 'duplicate_pk' AS check_name, count(*) FILTER (WHERE n > 1) AS failures "
+    f"FROM (SELECT batch_id, {_KINDS[e][0][0]}, count(*) AS n FROM raw_{e} GROUP BY ALL) GROUP BY batch_id"
+    for e in _KINDS
+)
+DQ_FRESHNESS_SQL = f"""
+SELECT ingest_date, 'freshness' AS check_name,
+  count(*) FILTER (WHERE CAST(order_date AS DATE) < ingest_date - INTERVAL 7 DAY) AS failures
+FROM (SELECT {_typed_select("orders")}, ingest_date FROM raw_orders)
+GROUP BY ingest_date
+"""
+DQ_ROW_COUNT_DELTA_SQL = " UNION ALL ".join(f"""
+SELECT * FROM (
+  WITH c AS (SELECT ingest_date, count(*) AS n FROM raw_{e} GROUP BY ingest_date),
+  d AS (SELECT CAST(unnest(generate_series(min(ingest_date), max(ingest_date), INTERVAL 1 DAY)) AS DATE) AS day FROM c),
+  j AS (SELECT d.day, coalesce(t.n, 0) AS t, coalesce(y.n, 0) AS y FROM d
+        LEFT JOIN c t ON t.ingest_date = d.day LEFT JOIN c y ON y.ingest_date = d.day - INTERVAL 1 DAY)
+  SELECT '{e}' AS entity, day AS ingest_date, t AS today_rows, y AS yesterday_rows,
+         abs(t - greatest(y, 1)) / greatest(t, 1) AS failures, 'WARN' AS status
+  FROM j WHERE y > 0 AND abs(t - y) / y > 0.2)
+""" for e in ("orders", "order_items"))
+
+LANDED_VOLUME_SQL = """
+WITH m AS (SELECT DISTINCT * FROM batch_manifests),
+b AS (SELECT ingest_date,
+        coalesce((SELECT sum(f.bytes) FROM (SELECT unnest(files) AS f)), 0) + coalesce(bytes_extra, 0) AS b
+      FROM m),
+t AS (SELECT ingest_date, CAST(sum(b) AS BIGINT) AS total_bytes FROM b GROUP BY ingest_date)
+SELECT ingest_date, total_bytes,
+  CAST(round(CAST(total_bytes AS DECIMAL(38, 10)) / 1073741824, 2) AS DOUBLE) AS gib,
+  CASE WHEN total_bytes / 1073741824 <= 1 THEN '<=1' WHEN total_bytes / 1073741824 <= 10 THEN '<=10'
+       WHEN total_bytes / 1073741824 <= 30 THEN '<=30' WHEN total_bytes / 1073741824 <= 60 THEN '<=60'
+       WHEN total_bytes / 1073741824 <= 120 THEN '<=120' ELSE '>120' END AS band
+FROM t
+"""
+
+RETENTION_SWEEP_SQL = """
+WITH p AS (SELECT DISTINCT entity, ingest_date FROM batch_manifests),
+a AS (SELECT *, CAST(DATE '2024-08-15' - ingest_date AS INTEGER) AS age_days FROM p)
+SELECT 'bronze' AS layer, entity, ingest_date, age_days,
+  CASE WHEN age_days < 30 THEN 'hot' WHEN age_days < 180 THEN 'cold' ELSE 'expired' END AS tier FROM a
+UNION ALL
+SELECT 'silver', entity, ingest_date, age_days,
+  CASE WHEN ingest_date < DATE '2024-08-15' - INTERVAL 13 MONTH THEN 'expired' ELSE 'hot' END FROM a
+"""
