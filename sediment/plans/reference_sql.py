@@ -309,3 +309,162 @@ UNION ALL
 SELECT 'silver', entity, ingest_date, age_days,
   CASE WHEN ingest_date < DATE '2024-08-15' - INTERVAL 13 MONTH THEN 'expired' ELSE 'hot' END FROM a
 """
+
+_CLASSIFIED = {
+    "orders": SILVER_REFINE_ORDERS_SQL,
+    "order_items": SILVER_REFINE_ORDER_ITEMS_SQL,
+    "customers": SILVER_REFINE_CUSTOMERS_SQL,
+    "products": SILVER_REFINE_PRODUCTS_SQL,
+    "departments": _silver_sql("departments"),
+    "categories": _silver_sql("categories"),
+}
+
+STAGE_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{e}' AS entity, ingest_date, count(*) AS landed_rows, "
+    f"count(*) FILTER (WHERE reject_reason IS NULL) AS written_rows, "
+    f"count(*) FILTER (WHERE reject_reason IS NOT NULL) AS rejected_rows FROM ({sql}) GROUP BY ingest_date"
+    for e, sql in _CLASSIFIED.items()
+)
+
+RECONCILE_COUNTS_SQL = f"""
+WITH c AS ({" UNION ALL ".join(
+    f"SELECT batch_id, reject_reason FROM ({sql})" for sql in _CLASSIFIED.values())}),
+n AS (SELECT batch_id, count(*) FILTER (WHERE reject_reason IS NULL) AS loaded_rows,
+             count(*) FILTER (WHERE reject_reason IS NOT NULL) AS rejected_rows FROM c GROUP BY batch_id),
+m AS ({LATEST_MANIFESTS_SQL}),
+v AS ({ARRIVAL_VERDICTS_SQL})
+SELECT m.batch_id, m.entity, m.row_count AS manifest_rows, coalesce(n.loaded_rows, 0) AS loaded_rows,
+       coalesce(n.rejected_rows, 0) AS rejected_rows,
+       m.row_count = coalesce(n.loaded_rows, 0) + coalesce(n.rejected_rows, 0) AS balanced
+FROM m JOIN v ON v.batch_id = m.batch_id AND v.ok LEFT JOIN n ON n.batch_id = m.batch_id
+"""
+
+_W = {e: f"(SELECT * FROM ({sql}) WHERE reject_reason IS NULL)" for e, sql in _CLASSIFIED.items()}
+DQ_ORPHAN_FK_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS fk_name, '{sev}' AS severity, count(*) AS orphans FROM {_W[child]} c "
+    f"WHERE c.{ccol} IS NULL OR c.{ccol} NOT IN (SELECT {pcol} FROM {_W[parent]} WHERE {pcol} IS NOT NULL)"
+    for name, sev, child, ccol, parent, pcol in (
+        ("orders_customers", "block", "orders", "order_customer_id", "customers", "customer_id"),
+        ("order_items_orders", "warn", "order_items", "order_item_order_id", "orders", "order_id"),
+        ("order_items_products", "warn", "order_items", "order_item_product_id", "products", "product_id"),
+        ("products_categories", "warn", "products", "product_category_id", "categories", "category_id"),
+        ("categories_departments", "warn", "categories", "category_department_id", "departments", "department_id"),
+    )
+)
+
+PII_SCAN_SQL = f"""
+WITH s AS ({SILVER_REFINE_CUSTOMERS_SQL}),
+layers AS (
+  SELECT 'silver' AS layer, customer_email, customer_password FROM s WHERE reject_reason IS NULL
+  UNION ALL SELECT 'rejects', customer_email, customer_password FROM s WHERE reject_reason IS NOT NULL
+  UNION ALL SELECT 'gold', customer_email, customer_password FROM ({GOLD_MERGE_CUSTOMERS_SQL}))
+SELECT layer, 'customer_email' AS column_name, count(customer_email) AS checked,
+       count(*) FILTER (WHERE customer_email IS NOT NULL AND NOT regexp_matches(customer_email, '^[0-9a-f]{{64}}$'))
+         AS violations
+FROM layers GROUP BY layer
+UNION ALL
+SELECT layer, 'customer_password', count(customer_password),
+       count(*) FILTER (WHERE customer_password IS NOT NULL
+                          AND NOT regexp_matches(customer_password, '^[0-9a-f]{{64}}$'))
+FROM layers GROUP BY layer
+"""
+
+GOLD_DAILY_SALES_SQL = f"""
+WITH o AS ({GOLD_MERGE_ORDERS_SQL}), i AS ({GOLD_MERGE_ORDER_ITEMS_SQL}), p AS ({GOLD_MERGE_PRODUCTS_SQL}),
+d AS ({GOLD_MERGE_DIMENSIONS_SQL}),
+cat AS (SELECT id AS category_id, parent_id FROM d WHERE entity = 'categories'),
+dep AS (SELECT id AS department_id, name AS department_name FROM d WHERE entity = 'departments')
+SELECT CAST(o.order_date AS DATE) AS order_day, dep.department_id, dep.department_name,
+       count(DISTINCT o.order_id) AS orders, count(*) AS lines, CAST(sum(i.order_item_quantity) AS BIGINT) AS units,
+       sum(i.order_item_subtotal) AS revenue
+FROM i JOIN o ON i.order_item_order_id = o.order_id
+LEFT JOIN p ON i.order_item_product_id = p.product_id
+LEFT JOIN cat ON p.product_category_id = cat.category_id
+LEFT JOIN dep ON cat.parent_id = dep.department_id
+GROUP BY ALL
+"""
+
+CUSTOMER_REPEAT_PURCHASE_SQL = f"""
+WITH o AS (SELECT * FROM ({GOLD_MERGE_ORDERS_SQL}) WHERE order_customer_id IS NOT NULL),
+c AS ({GOLD_MERGE_CUSTOMERS_SQL}),
+a AS (SELECT order_customer_id AS customer_id, count(*) AS orders, min(order_date) AS first_order_at,
+             max(order_date) AS last_order_at, count(DISTINCT CAST(order_date AS DATE)) AS active_days
+      FROM o GROUP BY 1)
+SELECT c.customer_id, coalesce(a.orders, 0) AS orders, a.first_order_at, a.last_order_at,
+       coalesce(a.active_days, 0) AS active_days, coalesce(a.orders, 0) >= 2 AS repeat
+FROM c LEFT JOIN a USING (customer_id)
+"""
+
+CUSTOMER_ACQUISITION_COHORTS_SQL = f"""
+WITH o AS (SELECT order_customer_id AS customer_id, CAST(date_trunc('week', order_date) AS DATE) AS week
+           FROM ({GOLD_MERGE_ORDERS_SQL}) WHERE order_customer_id IS NOT NULL),
+f AS (SELECT customer_id, min(week) AS cohort_week FROM o GROUP BY 1),
+s AS (SELECT cohort_week, count(*) AS cohort_size FROM f GROUP BY 1)
+SELECT f.cohort_week, CAST((o.week - f.cohort_week) / 7 AS INTEGER) AS week_offset, s.cohort_size,
+       count(DISTINCT o.customer_id) AS customers, count(*) AS orders
+FROM o JOIN f USING (customer_id) JOIN s USING (cohort_week)
+GROUP BY ALL
+"""
+
+_ATTEMPTS = """(SELECT DISTINCT ON (run_id, task_id, started_at) run_id, data_date, run_type, task_id,
+   timezone('UTC', started_at) AS started_at, timezone('UTC', finished_at) AS finished_at, succeeded
+   FROM task_runs)"""
+_BUDGET = ("CASE WHEN contains(task_id, 'land_bronze') THEN 30 WHEN contains(task_id, 'lambda_arrival_validation') "
+           "THEN 10 WHEN contains(task_id, 'glue_crawler_ready') THEN 45 WHEN contains(task_id, 'glue_silver_job') "
+           "THEN 90 WHEN contains(task_id, 'athena_dq_gate') THEN 15 WHEN contains(task_id, 'redshift_load') "
+           "THEN 30 ELSE 30 END")
+SLA_STAGE_BUDGET_SQL = f"""
+WITH a AS {_ATTEMPTS},
+r AS (SELECT run_id, task_id, started_at, CAST({_BUDGET} AS INTEGER) AS budget_minutes,
+             epoch_us(finished_at - started_at) / 60000000.0 AS elapsed_minutes FROM a
+      UNION ALL
+      SELECT run_id, '*run*', min(started_at), 150,
+             epoch_us(max(finished_at) - min(started_at)) / 60000000.0 FROM a GROUP BY run_id)
+SELECT run_id, task_id, started_at, budget_minutes, elapsed_minutes,
+       greatest(elapsed_minutes - budget_minutes, 0.0) AS overrun_minutes,
+       elapsed_minutes > budget_minutes AS missed, 2 AS severity
+FROM r
+"""
+
+GOLD_FRESHNESS_GATE_SQL = f"""
+WITH a AS {_ATTEMPTS},
+now AS (SELECT max(greatest(started_at, coalesce(finished_at, started_at))) AS as_of FROM a),
+d AS (SELECT data_date,
+             min(finished_at) FILTER (WHERE contains(task_id, 'redshift_load') AND succeeded) AS ready_at
+      FROM a WHERE run_type IN ('scheduled', 'manual') GROUP BY data_date),
+t AS (SELECT d.*, CAST(data_date + INTERVAL 1 DAY + INTERVAL 4 HOUR AS TIMESTAMP) AS deadline_utc,
+             coalesce(ready_at, now.as_of) AS t FROM d, now)
+SELECT data_date, deadline_utc, ready_at, t <= deadline_utc AS ok,
+       greatest(CAST(round(CAST(epoch_us(t - deadline_utc) AS DECIMAL(38, 6)) / 60000000, 1) AS DOUBLE), 0.0)
+         AS lag_minutes
+FROM t
+"""
+
+WATERMARK_ADVANCE_SQL = f"""
+WITH m AS ({LATEST_MANIFESTS_SQL}), v AS ({ARRIVAL_VERDICTS_SQL})
+SELECT entity, arg_max(ceiling_used, CAST(ceiling_used AS TIMESTAMP)) AS watermark,
+       count(DISTINCT m.batch_id) AS verified_batches
+FROM m JOIN v USING (batch_id, entity)
+WHERE v.ok AND m.load_type = 'incremental' AND m.ceiling_used IS NOT NULL
+GROUP BY entity
+"""
+
+_DEFAULT_BATCH = """(SELECT arg_{agg}(batch_id, (arrived_at, batch_id)) FROM ({m})
+  WHERE entity = 'orders' AND ingest_date = DATE '{day}')"""
+STAGE_LOAD_SQL = f"""
+SELECT order_id, order_date, order_customer_id, order_status FROM ({SILVER_REFINE_ORDERS_SQL})
+WHERE reject_reason IS NULL
+  AND batch_id = {_DEFAULT_BATCH.format(agg="max", m=LATEST_MANIFESTS_SQL, day="2024-02-11")}
+"""
+STAMP_LINEAGE_SQL = f"""
+SELECT *, {_DEFAULT_BATCH.format(agg="max", m=LATEST_MANIFESTS_SQL, day="2024-02-11")} AS batch_id
+FROM ({STAGE_LOAD_SQL})
+"""
+RETRACT_BATCH_SQL = f"""
+SELECT * FROM ({GOLD_MERGE_ORDERS_SQL})
+WHERE batch_id IS DISTINCT FROM {_DEFAULT_BATCH.format(agg="min", m=LATEST_MANIFESTS_SQL, day="2024-02-20")}
+"""
+DELETE_MATCHED_KEYS_SQL = f"""
+SELECT * FROM ({GOLD_MERGE_ORDERS_SQL}) g
+WHERE g.order_id NOT IN (SELECT order_id FROM ({STAGE_LOAD_SQL}))
+"""
