@@ -468,3 +468,36 @@ DELETE_MATCHED_KEYS_SQL = f"""
 SELECT * FROM ({GOLD_MERGE_ORDERS_SQL}) g
 WHERE g.order_id NOT IN (SELECT order_id FROM ({STAGE_LOAD_SQL}))
 """
+
+_GATE_DAY = f"(SELECT max(ingest_date) FROM ({ADMITTED_SQL}))"
+
+
+def _gate_entity(entity: str) -> str:
+    key = _KINDS[entity][0][0]
+    bad = " OR ".join(f"{c} IS NULL" for c in _MANDATORY[entity])
+    w = _W[entity]
+    parts = [
+        f"SELECT '{entity}' AS entity, 'null_check' AS check_name, "
+        f"CAST(count(*) FILTER (WHERE {bad}) AS DOUBLE) AS failures FROM {w} x WHERE ingest_date = {_GATE_DAY}",
+        f"SELECT '{entity}', 'duplicate_pk', CAST(count(*) AS DOUBLE) FROM (SELECT {key} FROM {w} x "
+        f"WHERE ingest_date = {_GATE_DAY} GROUP BY {key} HAVING count(*) > 1)",
+        f"SELECT '{entity}', 'row_count_delta', abs(t - greatest(y, 1)) / greatest(t, 1) FROM ("
+        f"SELECT CAST(count(*) FILTER (WHERE ingest_date = {_GATE_DAY}) AS DOUBLE) AS t, "
+        f"CAST(count(*) FILTER (WHERE ingest_date = {_GATE_DAY} - INTERVAL 1 DAY) AS DOUBLE) AS y FROM {w} x) "
+        f"WHERE y > 0 AND abs(t - y) / y > 0.2",
+    ]
+    if entity == "orders":
+        parts.append(
+            f"SELECT 'orders', 'freshness', CAST(count(*) FILTER (WHERE CAST(order_date AS DATE) < "
+            f"{_GATE_DAY} - INTERVAL 7 DAY) AS DOUBLE) FROM {w} x WHERE ingest_date = {_GATE_DAY}")
+        parts.append(
+            f"SELECT 'orders', 'orphan_fk_orders', CAST(count(*) AS DOUBLE) FROM {w} x "
+            f"WHERE ingest_date = {_GATE_DAY} AND (order_customer_id IS NULL OR order_customer_id NOT IN "
+            f"(SELECT customer_id FROM {_W['customers']} c WHERE customer_id IS NOT NULL))")
+    return " UNION ALL ".join(parts)
+
+
+DQ_GATE_SQL = f"""
+SELECT *, CASE WHEN check_name = 'row_count_delta' THEN 'WARN' WHEN failures > 0 THEN 'FAIL' ELSE 'PASS' END AS status
+FROM ({" UNION ALL ".join(_gate_entity(e) for e in _KINDS)})
+"""

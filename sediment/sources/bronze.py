@@ -53,8 +53,20 @@ def landed_columns(df: DataFrame, contract: EntityContract) -> list[str]:
 
 
 def csv_line(columns: list[str]) -> Column:
-    """A row's CSV text exactly as the lander writes it (without the newline)."""
-    return F.to_csv(F.struct(*[F.col(c).cast("string") for c in columns]), CSV_OPTIONS)
+    """A row's CSV text exactly as the lander writes it (without the newline).
+
+    Built from code-generated string functions: a field holding a comma, a
+    quote or a line break is quoted with inner quotes doubled, every other
+    field (spaces included) is written as is, NULL as an empty field. This
+    is the writer's own rule for ``CSV_OPTIONS``; ``to_csv`` gives the same
+    text but is evaluated row by row outside code generation.
+    """
+    fields = []
+    for c in columns:
+        v = F.coalesce(F.col(c).cast("string"), F.lit(""))
+        quoted = F.concat(F.lit('"'), F.replace(v, F.lit('"'), F.lit('""')), F.lit('"'))
+        fields.append(F.when(v.rlike('[,"\r\n]'), quoted).otherwise(v))
+    return F.concat_ws(",", *fields)
 
 
 def part_sizing(extract: DataFrame, contract: EntityContract, settings: StorageSettings = SETTINGS,
@@ -118,12 +130,15 @@ def land(extract: DataFrame, contract: EntityContract, root: str, source: str =
 
 def _land_version(extract: DataFrame, cols: list[str], contract: EntityContract, root: str, source: str,
                   settings: StorageSettings) -> None:
-    sizing = part_sizing(extract, contract, settings, cols).select("batch_id", "rows_per_file", "parts")
-    ident = F.col(ROW_UID) if ROW_UID in extract.columns else F.struct(*[F.col(c) for c in cols])
-    spread = extract.join(sizing, "batch_id").withColumn("_part", F.pmod(F.xxhash64(ident), F.col("parts")))
-    cap = spread.agg(F.max("rows_per_file")).collect()[0][0]
-    if cap is None:
+    spark = extract.sparkSession
+    # One row per batch: small, so it is fetched once and reused as a literal table.
+    plan = part_sizing(extract, contract, settings, cols).select("batch_id", "rows_per_file", "parts").collect()
+    if not plan:
         return
+    sizing = spark.createDataFrame(plan, "batch_id string, rows_per_file int, parts int")
+    cap = max(r["rows_per_file"] for r in plan)
+    ident = F.col(ROW_UID) if ROW_UID in extract.columns else F.struct(*[F.col(c) for c in cols])
+    spread = extract.join(F.broadcast(sizing), "batch_id").withColumn("_part", F.pmod(F.xxhash64(ident), F.col("parts")))
     out = spread.repartition("batch_id", "_part").select(
         *[F.col(c).cast("string").alias(c) for c in cols], "ingest_date", "batch_id"
     )
@@ -242,14 +257,22 @@ def _key_below(path: Column, root: str) -> Column:
 
 
 def land_entities(spark: SparkSession, extracts: dict[str, DataFrame], root: str, source: str = "mysql",
-                  arrived_at=None) -> DataFrame:
-    """Land several entities' extracts, then write their manifests after the data."""
-    built = []
-    for entity, extract in extracts.items():
+                  arrived_at=None, parallel: int = 4) -> DataFrame:
+    """Land several entities' extracts, then write their manifests after the data.
+
+    Entities are independent, so their landing jobs are submitted from a few
+    driver threads at once and share the cluster.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def one(item):
+        entity, extract = item
         contract = CONTRACTS[entity]
         land(extract, contract, root, source)
-        extras = extra_presence(extract, contract)
-        built.append(build_manifests(spark, root, contract, extras, source, arrived_at))
+        return build_manifests(spark, root, contract, extra_presence(extract, contract), source, arrived_at)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        built = list(pool.map(one, extracts.items()))
     manifest = reduce(lambda a, b: a.unionByName(b), built)
     (
         manifest.write.mode("overwrite")

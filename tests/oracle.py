@@ -35,7 +35,8 @@ def canon(v):
     if isinstance(v, int):
         return str(v)
     if isinstance(v, float):
-        return str(int(v)) if v.is_integer() else repr(round(v, 9))
+        v = round(v, 9)  # sums in another order differ in the last bits
+        return str(int(v)) if v.is_integer() else repr(v)
     if hasattr(v, "item"):
         return canon(v.item())
     return str(v)

@@ -70,3 +70,14 @@ def test_missing_location_is_an_error(spark):
 
     with pytest.raises(AnalysisException):
         scan_delimited(spark, "/nonexistent/landing/products", PRODUCTS).count()
+
+
+def test_line_text_equals_the_writer(spark):
+    from sediment.sources.bronze import CSV_OPTIONS, csv_line
+
+    # Made-up awkward values: delimiters, quotes, line breaks, spaces, non-ASCII.
+    values = ['plain', 'a,b', 'say "hi"', '"', 'x\ny', 'cr\rlf', ' lead', 'trail ', '', None, 'ünï', "it's", ',', '""']
+    df = spark.createDataFrame([(v, w) for v in values for w in ("k", None)], "a string, b string")
+    cmp = df.select(csv_line(["a", "b"]).alias("mine"),
+                    F.to_csv(F.struct("a", "b"), CSV_OPTIONS).alias("writer"))
+    assert cmp.where("mine <> writer").count() == 0
