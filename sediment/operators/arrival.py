@@ -186,3 +186,20 @@ def registry_marks(results: DataFrame, manifests: DataFrame, marked_at) -> DataF
         detail.alias("detail"),
         F.lit(marked_at).cast("timestamp").alias("updated_at"),
     )
+
+
+def stray_objects(manifests: DataFrame, listing: DataFrame) -> DataFrame:
+    """Stored objects under a batch's landing folder that its manifest does not list.
+
+    Leftovers such as temporary parts of an interrupted upload: they are not
+    data, but they occupy the store and a quarantine carries them along.
+    """
+    m = latest_manifests(manifests)
+    prefixes = m.select("batch_id", "entity", store_key("prefix").alias("_prefix"))
+    listed = m.select(F.explode("files.key").alias("file_key")).distinct()
+    objects = listing.select("file_key", "size_bytes", "last_modified",
+                             F.explode(folder_prefixes("file_key")).alias("_prefix"))
+    under = objects.join(prefixes, "_prefix")
+    return under.join(listed, "file_key", "left_anti").select(
+        "batch_id", "entity", "file_key", "size_bytes", "last_modified"
+    )

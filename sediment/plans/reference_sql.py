@@ -501,3 +501,12 @@ DQ_GATE_SQL = f"""
 SELECT *, CASE WHEN check_name = 'row_count_delta' THEN 'WARN' WHEN failures > 0 THEN 'FAIL' ELSE 'PASS' END AS status
 FROM ({" UNION ALL ".join(_gate_entity(e) for e in _KINDS)})
 """
+
+STRAY_OBJECTS_SQL = f"""
+WITH m AS ({LATEST_MANIFESTS_SQL}),
+listed AS (SELECT DISTINCT unnest(files).key AS file_key FROM m)
+SELECT m.batch_id, m.entity, o.file_key, o.size_bytes, timezone('UTC', o.last_modified) AS last_modified
+FROM object_listing o JOIN m
+  ON starts_with(o.file_key, regexp_replace(m.prefix, '^[A-Za-z][A-Za-z0-9+.-]*://[^/]*/', ''))
+WHERE o.file_key NOT IN (SELECT file_key FROM listed)
+"""
