@@ -1,4 +1,4 @@
-"""Reference SQL: independent set-based statements of what the jobs compute.
+"""Equivalent SQL: independent set-based statements of what the jobs compute.
 
 Each constant is a DuckDB query over the pipeline tables registered as views
 under their own names (``raw_orders``, ``batch_manifests`` ...). Tests run it
@@ -510,3 +510,51 @@ FROM object_listing o JOIN m
   ON starts_with(o.file_key, regexp_replace(m.prefix, '^[A-Za-z][A-Za-z0-9+.-]*://[^/]*/', ''))
 WHERE o.file_key NOT IN (SELECT file_key FROM listed)
 """
+
+SLA_LAYER_LAG_SQL = """
+WITH m AS (SELECT batch_id, entity, ingest_date, max(timezone('UTC', arrived_at)) AS arr
+           FROM batch_manifests GROUP BY ALL),
+e AS (SELECT batch_id, entity, bool_or(stage = 'QUARANTINED') AS q,
+             max(timezone('UTC', updated_at)) FILTER (WHERE stage = 'TRANSFORMED') AS s,
+             max(timezone('UTC', updated_at)) FILTER (WHERE stage = 'LOADED') AS g
+      FROM registry_events GROUP BY ALL),
+b AS (SELECT m.*, coalesce(e.q, false) AS q, e.s, e.g FROM m LEFT JOIN e USING (batch_id, entity)),
+d AS (SELECT ingest_date,
+        max(arr) FILTER (WHERE NOT q) AS bronze_at,
+        CASE WHEN count(*) FILTER (WHERE NOT q AND s IS NULL) = 0 THEN max(s) FILTER (WHERE NOT q) END AS silver_at,
+        CASE WHEN count(*) FILTER (WHERE NOT q AND g IS NULL) = 0 THEN max(g) FILTER (WHERE NOT q) END AS gold_at
+      FROM b GROUP BY ingest_date)
+SELECT ingest_date, bronze_at, silver_at, gold_at,
+  coalesce(bronze_at <= ingest_date + INTERVAL 2 HOUR + INTERVAL 40 MINUTE, false) AS bronze_ok,
+  coalesce(silver_at <= ingest_date + INTERVAL 3 HOUR + INTERVAL 15 MINUTE, false) AS silver_ok,
+  coalesce(gold_at <= ingest_date + INTERVAL 4 HOUR, false) AS gold_ok,
+  epoch_us(gold_at - CAST(ingest_date - INTERVAL 1 DAY AS TIMESTAMP)) / 3600000000.0 AS event_lag_hours,
+  epoch_us(gold_at - CAST(ingest_date - INTERVAL 1 DAY AS TIMESTAMP)) / 3600000000.0 <= 26 AS event_ok
+FROM d
+"""
+
+SLA_MONTHLY_REPORT_SQL = f"""
+WITH a AS {_ATTEMPTS},
+s AS (SELECT * FROM a WHERE run_type = 'scheduled'),
+per_task AS (SELECT run_id, data_date, task_id, bool_or(coalesce(succeeded, false)) AS ok FROM s GROUP BY ALL),
+per_run AS (SELECT run_id, data_date, bool_and(ok) AS all_ok,
+                   bool_or(ok AND contains(task_id, 'redshift_load')) AS loaded FROM per_task GROUP BY ALL),
+runs AS (SELECT date_trunc('month', data_date) AS month, count(*) AS runs,
+                count(*) FILTER (WHERE all_ok AND loaded) AS successful_runs FROM per_run GROUP BY 1),
+now AS (SELECT max(greatest(started_at, coalesce(finished_at, started_at))) AS as_of FROM a),
+fd AS (SELECT data_date,
+              min(finished_at) FILTER (WHERE contains(task_id, 'redshift_load') AND succeeded) AS ready_at
+       FROM s GROUP BY data_date),
+fr AS (SELECT data_date, coalesce(ready_at, now.as_of) <= data_date + INTERVAL 1 DAY + INTERVAL 4 HOUR AS ok
+       FROM fd, now),
+fresh AS (SELECT date_trunc('month', data_date) AS month, avg(CAST(ok AS DOUBLE)) AS freshness_attainment,
+                 count(*) FILTER (WHERE NOT ok) AS p1_incidents FROM fr GROUP BY 1),
+miss AS (SELECT date_trunc('month', data_date) AS month, count(*) AS p2_incidents FROM s
+         WHERE epoch_us(finished_at - started_at) / 60000000.0 > ({_BUDGET}) GROUP BY 1)
+SELECT CAST(runs.month AS DATE) AS month, runs.runs, runs.successful_runs,
+       CAST(runs.successful_runs AS DOUBLE) / runs.runs AS success_rate,
+       CAST(runs.successful_runs AS DOUBLE) / runs.runs >= 0.99 AS meets_target,
+       fresh.freshness_attainment, coalesce(fresh.p1_incidents, 0) AS p1_incidents,
+       coalesce(miss.p2_incidents, 0) AS p2_incidents
+FROM runs LEFT JOIN fresh USING (month) LEFT JOIN miss USING (month)
+"""

@@ -1,21 +1,21 @@
-"""Jobs over the smallest test tables: reference SQL, conservation laws and plan shape."""
+"""Jobs over the smallest test tables: equivalent SQL, conservation laws and plan shape."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same
 from sediment.contracts import CONTRACTS
-from sediment.plans import analytics, audit, gold, quality, reference_sql, silver, steps
+from sediment.plans import analytics, audit, gold, quality, equivalent_sql, silver, steps
 
 
-def test_silver_orders_matches_reference_sql(spark, small):
-    assert_same(silver.silver_refine_orders(spark, small), small, reference_sql.SILVER_REFINE_ORDERS_SQL)
+def test_silver_orders_matches_its_sql(spark, small):
+    assert_same(silver.silver_refine_orders(spark, small), small, equivalent_sql.SILVER_REFINE_ORDERS_SQL)
 
 
-def test_arrival_verdicts_match_reference_sql(spark, small):
+def test_arrival_verdicts_match_their_sql(spark, small):
     from sediment.plans.arrival import arrival_verdicts
 
-    assert_same(arrival_verdicts(spark, small), small, reference_sql.ARRIVAL_VERDICTS_SQL)
+    assert_same(arrival_verdicts(spark, small), small, equivalent_sql.ARRIVAL_VERDICTS_SQL)
 
 
 @pytest.mark.parametrize("entity", ["orders", "order_items", "customers", "products", "departments", "categories"])
