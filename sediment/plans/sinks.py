@@ -46,13 +46,14 @@ def write_rejects(classified: DataFrame, path: str, entity: str) -> None:
     """Store rejects partitioned by (entity, batch_id), replacing each batch's
     earlier rejects; batches without rejects write nothing."""
     rejects = classified.where(F.col("reject_reason").isNotNull()).withColumn("entity", F.lit(entity))
-    (
-        store.sized(rejects, ["entity", "batch_id"])
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("entity", "batch_id")
-        .parquet(path)
-    )
+    with store.advisory_size(classified.sparkSession, store.TARGET_FILE_BYTES):
+        (
+            store.sized(rejects, ["entity", "batch_id"])
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("entity", "batch_id")
+            .parquet(path)
+        )
 
 
 def write_silver(spark: SparkSession, base: str, entity: str, root: str, dates: list | None = None) -> DataFrame:

@@ -44,17 +44,26 @@ def append_new(df: DataFrame, path: str, keys: list[str], schema: T.StructType |
 
 @contextmanager
 def advisory_size(spark: SparkSession, target_bytes: int):
-    """Temporarily aim adaptive shuffle partitions at ``target_bytes`` of Parquet."""
-    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, str(target_bytes * SHUFFLE_TO_PARQUET))
+    """Temporarily aim adaptive shuffle partitions at ``target_bytes`` of Parquet.
+
+    Written files should reach the target even when that leaves cores idle,
+    so partition size, not parallelism, decides while this is in effect.
+    """
+    settings = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes * SHUFFLE_TO_PARQUET),
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def sized(df: DataFrame, partition_cols: list[str]) -> DataFrame:
