@@ -252,3 +252,39 @@ class ServiceLevels:
         )
     )
     gold_load_task: str = "redshift_load"
+
+
+# Personal-data columns when a configuration does not name them.
+DEFAULT_PII = ("customer_email", "customer_password")
+
+
+def contracts_from_config(config: dict, pii: tuple[str, ...] = DEFAULT_PII) -> dict[str, EntityContract]:
+    """Entity contracts from a parsed configuration mapping.
+
+    The mapping holds ``entities: {name: {load_type, columns: [{name, type,
+    primary_key, nullable}], incremental: {watermark_column}}}`` with column
+    types ``int``, ``float``, ``timestamp`` or ``string``. An ``int`` key or
+    ``*_id`` column is an identifier (BIGINT); other ``int`` columns stay INT.
+    """
+    out = {}
+    for name, spec in config["entities"].items():
+        cols = []
+        for c in spec["columns"]:
+            kind = c["type"]
+            if kind == "int" and (c.get("primary_key") or c["name"].endswith("_id")):
+                kind = "id"
+            if kind not in SPARK_TYPES:
+                raise ValueError(f"entity {name}: column {c['name']} has unsupported type {c['type']!r}")
+            cols.append(ColumnSpec(c["name"], kind, not c.get("nullable", True), c["name"] in pii))
+        keys = tuple(c["name"] for c in spec["columns"] if c.get("primary_key"))
+        incremental = (spec.get("incremental") or {}).get("watermark_column")
+        timestamp_cols = {c.name for c in cols if c.kind == "timestamp"}
+        out[name] = EntityContract(
+            name,
+            tuple(cols),
+            keys=keys,
+            load_type=spec.get("load_type", "full_snapshot"),
+            incremental_column=incremental if incremental in timestamp_cols else None,
+            event_date_column=incremental if incremental in timestamp_cols else None,
+        )
+    return out

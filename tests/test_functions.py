@@ -53,3 +53,27 @@ def test_round_half_up(spark):
     df = spark.createDataFrame([(0.25,), (0.35,), (89.95,), (-0.25,)], "v double")
     got = [r[0] for r in df.select(round_half_up("v", 1)).collect()]
     assert got == [0.3, 0.4, 90.0, -0.3]
+
+
+def test_contracts_from_configuration_match_the_built_ins():
+    from sediment.contracts import CONTRACTS, contracts_from_config
+
+    def col(name, kind, key=False, nullable=False):
+        return {"name": name, "type": kind, "primary_key": key, "nullable": nullable}
+
+    config = {"entities": {
+        "orders": {"load_type": "incremental", "incremental": {"watermark_column": "order_date"},
+                   "columns": [col("order_id", "int", True), col("order_date", "timestamp"),
+                               col("order_customer_id", "int"), col("order_status", "string")]},
+        "order_items": {"load_type": "incremental",
+                        "incremental": {"watermark_column": "order_item_order_id"},
+                        "columns": [col("order_item_id", "int", True), col("order_item_order_id", "int"),
+                                    col("order_item_product_id", "int"), col("order_item_quantity", "int"),
+                                    col("order_item_subtotal", "float"),
+                                    col("order_item_product_price", "float", nullable=True)]},
+    }}
+    built = contracts_from_config(config)
+    for name in ("orders", "order_items"):
+        mine, known = built[name], CONTRACTS[name]
+        assert mine.columns == known.columns and mine.keys == known.keys
+        assert mine.load_type == known.load_type and mine.incremental_column == known.incremental_column
