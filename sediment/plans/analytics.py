@@ -22,18 +22,20 @@ from sediment.plans.gold import (
     gold_merge_orders,
     gold_merge_products,
 )
+from sediment.plans.silver import admitted_table
 from sediment.sources.tables import manifests, registry_events
 
 def gold_daily_sales(spark: SparkSession, base: str) -> DataFrame:
     """Orders, lines, units and revenue per order day and department."""
-    orders = gold_merge_orders(spark, base).select(
+    admitted = admitted_table(spark, base)
+    orders = gold_merge_orders(spark, base, admitted).select(
         F.col("order_id"), F.to_date("order_date").alias("order_day")
     )
-    lines = gold_merge_order_items(spark, base).select(
+    lines = gold_merge_order_items(spark, base, admitted).select(
         "order_item_id", "order_item_order_id", "order_item_product_id", "order_item_quantity", "order_item_subtotal"
     )
-    products = gold_merge_products(spark, base).select("product_id", "product_category_id")
-    dims = gold_merge_dimensions(spark, base)
+    products = gold_merge_products(spark, base, admitted).select("product_id", "product_category_id")
+    dims = gold_merge_dimensions(spark, base, admitted)
     categories = dims.where(F.col("entity") == "categories").select(
         F.col("id").alias("category_id"), F.col("parent_id").alias("category_department_id")
     )
@@ -70,14 +72,15 @@ def order_status_counts(spark: SparkSession, base: str, watermark: str | None =
 
 def customer_repeat_purchase(spark: SparkSession, base: str) -> DataFrame:
     """Per gold customer: orders, first and last order, active days, repeat buyer."""
-    orders = gold_merge_orders(spark, base).where(F.col("order_customer_id").isNotNull())
+    admitted = admitted_table(spark, base)
+    orders = gold_merge_orders(spark, base, admitted).where(F.col("order_customer_id").isNotNull())
     per_customer = orders.groupBy(F.col("order_customer_id").alias("customer_id")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.min("order_date").alias("first_order_at"),
         F.max("order_date").alias("last_order_at"),
         F.countDistinct(F.to_date("order_date")).alias("active_days"),
     )
-    customers = gold_merge_customers(spark, base).select("customer_id")
+    customers = gold_merge_customers(spark, base, admitted).select("customer_id")
     joined = customers.join(per_customer, "customer_id", "left")
     n = F.coalesce("orders", F.lit(0)).cast("bigint")
     return joined.select(
@@ -107,11 +110,12 @@ def customer_acquisition_cohorts(spark: SparkSession, base: str) -> DataFrame:
 
 def gold_lineage(spark: SparkSession, base: str) -> DataFrame:
     """Per (entity, batch) stamping gold rows: how many survive, where and when it landed, its stage."""
+    admitted = admitted_table(spark, base)
     tables = {
-        "orders": gold_merge_orders(spark, base),
-        "order_items": gold_merge_order_items(spark, base),
-        "customers": gold_merge_customers(spark, base),
-        "products": gold_merge_products(spark, base),
+        "orders": gold_merge_orders(spark, base, admitted),
+        "order_items": gold_merge_order_items(spark, base, admitted),
+        "customers": gold_merge_customers(spark, base, admitted),
+        "products": gold_merge_products(spark, base, admitted),
     }
     counts = None
     for entity, df in tables.items():

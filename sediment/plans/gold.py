@@ -24,9 +24,10 @@ def _order(spark: SparkSession, base: str) -> DataFrame:
     return ops.batch_order(latest_manifests(manifests(spark, base)))
 
 
-def gold_from_silver(spark: SparkSession, base: str, entity: str, extra: list[str] = ()) -> DataFrame:
+def gold_from_silver(spark: SparkSession, base: str, entity: str, extra: list[str] = (),
+                     admitted: DataFrame | None = None) -> DataFrame:
     contract = CONTRACTS[entity]
-    winners = refine_from_folder(spark, base, entity).where(F.col("reject_reason").isNull())
+    winners = refine_from_folder(spark, base, entity, admitted).where(F.col("reject_reason").isNull())
     columns = [*contract.column_names, *extra]
     for c in extra:
         if c not in winners.columns:
@@ -34,29 +35,29 @@ def gold_from_silver(spark: SparkSession, base: str, entity: str, extra: list[st
     return ops.replay_batches(winners, _order(spark, base), list(contract.keys), columns)
 
 
-def gold_merge_orders(spark: SparkSession, base: str) -> DataFrame:
+def gold_merge_orders(spark: SparkSession, base: str, admitted: DataFrame | None = None) -> DataFrame:
     """Gold orders: one row per order_id, the row of the last batch holding it."""
-    return gold_from_silver(spark, base, "orders")
+    return gold_from_silver(spark, base, "orders", admitted=admitted)
 
 
-def gold_merge_order_items(spark: SparkSession, base: str) -> DataFrame:
+def gold_merge_order_items(spark: SparkSession, base: str, admitted: DataFrame | None = None) -> DataFrame:
     """Gold order lines, lines of unknown orders or products kept."""
-    return gold_from_silver(spark, base, "order_items")
+    return gold_from_silver(spark, base, "order_items", admitted=admitted)
 
 
-def gold_merge_customers(spark: SparkSession, base: str) -> DataFrame:
+def gold_merge_customers(spark: SparkSession, base: str, admitted: DataFrame | None = None) -> DataFrame:
     """Gold customers: whole rows replaced, keys absent from later snapshots kept, masked."""
-    return gold_from_silver(spark, base, "customers", ["customer_segment"])
+    return gold_from_silver(spark, base, "customers", ["customer_segment"], admitted)
 
 
-def gold_merge_products(spark: SparkSession, base: str) -> DataFrame:
+def gold_merge_products(spark: SparkSession, base: str, admitted: DataFrame | None = None) -> DataFrame:
     """Gold products: whole rows replaced, keys absent from later snapshots kept."""
-    return gold_from_silver(spark, base, "products")
+    return gold_from_silver(spark, base, "products", admitted=admitted)
 
 
-def gold_merge_dimensions(spark: SparkSession, base: str) -> DataFrame:
+def gold_merge_dimensions(spark: SparkSession, base: str, admitted: DataFrame | None = None) -> DataFrame:
     """Gold departments and categories in one table keyed by (entity, id)."""
-    winners = silver_refine_dimensions(spark, base).where(F.col("reject_reason").isNull())
+    winners = silver_refine_dimensions(spark, base, admitted).where(F.col("reject_reason").isNull())
     return ops.replay_batches(winners, _order(spark, base), ["entity", "id"], ["entity", "id", "parent_id", "name"])
 
 

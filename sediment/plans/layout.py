@@ -37,14 +37,17 @@ GOLD_LAYOUTS = (
 
 
 def gold_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
-    dims = gold.gold_merge_dimensions(spark, base)
+    from sediment.plans.silver import admitted_table
+
+    admitted = admitted_table(spark, base)
+    dims = gold.gold_merge_dimensions(spark, base, admitted)
     return {
         "departments": dims.where(F.col("entity") == "departments").drop("entity"),
         "categories": dims.where(F.col("entity") == "categories").drop("entity"),
-        "customers": gold.gold_merge_customers(spark, base),
-        "products": gold.gold_merge_products(spark, base),
-        "orders": gold.gold_merge_orders(spark, base),
-        "order_items": gold.gold_merge_order_items(spark, base),
+        "customers": gold.gold_merge_customers(spark, base, admitted),
+        "products": gold.gold_merge_products(spark, base, admitted),
+        "orders": gold.gold_merge_orders(spark, base, admitted),
+        "order_items": gold.gold_merge_order_items(spark, base, admitted),
     }
 
 

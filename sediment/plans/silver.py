@@ -17,7 +17,7 @@ from sediment.contracts import CATEGORIES, CONTRACTS, DEPARTMENTS, EntityContrac
 from sediment.operators.arrival import admitted_batches
 from sediment.operators.conform import mask_pii, type_by_contract
 from sediment.operators.refine import classify, rank_columns
-from sediment.sources.tables import ROW_UID, manifests, object_listing, read_raw
+from sediment.sources.tables import manifests, object_listing, read_raw
 
 ARRIVAL = "batch_ingest_ts"
 
@@ -39,9 +39,19 @@ def refine_entity(raw: DataFrame, admitted: DataFrame, contract: EntityContract)
     return classified.select(*contract.column_names, *extras, "ingest_date", "batch_id", "reject_reason")
 
 
-def refine_from_folder(spark: SparkSession, base: str, entity: str) -> DataFrame:
+def admitted_table(spark: SparkSession, base: str) -> DataFrame:
+    """Admitted batches (one row per batch), written once to the checkpoint folder.
+
+    Jobs that refine several entities share it instead of re-deriving the
+    verdicts for each, and the planner sees its real size.
+    """
+    return admitted_batches(manifests(spark, base), object_listing(spark, base)).checkpoint(eager=True)
+
+
+def refine_from_folder(spark: SparkSession, base: str, entity: str, admitted: DataFrame | None = None) -> DataFrame:
     contract = CONTRACTS[entity]
-    admitted = admitted_batches(manifests(spark, base), object_listing(spark, base))
+    if admitted is None:
+        admitted = admitted_batches(manifests(spark, base), object_listing(spark, base))
     return refine_entity(read_raw(spark, base, entity, with_uid=True), admitted, contract)
 
 
@@ -89,9 +99,9 @@ def as_dimension(df: DataFrame, contract: EntityContract) -> DataFrame:
     )
 
 
-def silver_refine_dimensions(spark: SparkSession, base: str) -> DataFrame:
+def silver_refine_dimensions(spark: SparkSession, base: str, admitted: DataFrame | None = None) -> DataFrame:
     """Department and category snapshots, refined with the same rules, in one table."""
-    parts = [as_dimension(refine_from_folder(spark, base, c.name), c) for c in (DEPARTMENTS, CATEGORIES)]
+    parts = [as_dimension(refine_from_folder(spark, base, c.name, admitted), c) for c in (DEPARTMENTS, CATEGORIES)]
     return parts[0].unionByName(parts[1])
 
 
@@ -102,7 +112,6 @@ def silver_winners(spark: SparkSession, base: str, entity: str) -> DataFrame:
 
 
 __all__ = [
-    "ROW_UID",
     "refine_entity",
     "silver_refine_orders",
     "silver_refine_order_items",

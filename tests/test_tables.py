@@ -110,3 +110,20 @@ def test_pruned_scan_pushes_the_date_filter(spark, small):
 def test_refine_plan_has_no_python_evaluation(spark, small):
     text = plan_text(silver.silver_refine_orders(spark, small))
     assert "EvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_dedupe_combines_map_side_and_uses_no_window(spark, small):
+    text = plan_text(silver.silver_refine_orders(spark, small))
+    assert "partial_max(" in text
+    assert "Window " not in text and "Window [" not in text
+
+
+def test_gold_replay_combines_map_side(spark, small):
+    text = plan_text(gold.gold_merge_orders(spark, small))
+    assert "partial_max(" in text
+
+
+def test_raw_scan_reads_only_needed_columns(spark, small):
+    text = plan_text(quality.dq_duplicate_pk(spark, small))
+    scans = [line for line in text.splitlines() if "ReadSchema: struct<" in line and "raw_orders" not in line]
+    assert all("order_status" not in line and "order_date" not in line for line in scans)
