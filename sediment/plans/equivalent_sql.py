@@ -558,3 +558,23 @@ SELECT CAST(runs.month AS DATE) AS month, runs.runs, runs.successful_runs,
        coalesce(miss.p2_incidents, 0) AS p2_incidents
 FROM runs LEFT JOIN fresh USING (month) LEFT JOIN miss USING (month)
 """
+
+SLA_INCIDENTS_SQL = f"""
+SELECT 1 AS severity, data_date, CAST(NULL AS VARCHAR) AS run_id, 'gold_freshness' AS task_id,
+       'lag_minutes' AS metric, lag_minutes AS value, deadline_utc AS detected_at
+FROM ({GOLD_FRESHNESS_GATE_SQL}) WHERE NOT ok
+UNION ALL
+SELECT 2, a.data_date, b.run_id, b.task_id, 'overrun_minutes', b.overrun_minutes, b.started_at
+FROM ({SLA_STAGE_BUDGET_SQL}) b JOIN {_ATTEMPTS} a USING (run_id, task_id, started_at)
+WHERE b.missed AND b.task_id <> '*run*'
+"""
+
+REGISTRY_BACKLOG_SQL = f"""
+SELECT entity,
+  count(*) FILTER (WHERE stage_index < 5 AND NOT quarantined) AS open_batches,
+  min(updated_at) FILTER (WHERE stage_index < 5 AND NOT quarantined) AS oldest_open_at,
+  min(stage_index) FILTER (WHERE stage_index < 5 AND NOT quarantined) AS lowest_open_stage,
+  count(*) FILTER (WHERE quarantined) AS quarantined_batches,
+  count(*) FILTER (WHERE done_loaded) AS loaded_batches
+FROM ({BATCH_STAGE_SQL}) GROUP BY entity
+"""
