@@ -53,3 +53,17 @@ def test_write_sized_reports_files(spark):
     report = {r.ingest_date: (r.files, r.rows) for r in write_sized(df, path, ["ingest_date"]).collect()}
     assert report == {D1: (1, 2500), D2: (1, 2500)}
     assert not any(n.startswith("part-") for n in os.listdir(path))
+
+
+def test_expired_silver_is_dropped_only_on_request(spark):
+    from sediment.plans.audit import drop_expired_silver, retention_tiers
+
+    path = fresh() + "/silver"
+    old, recent = dt.date(2023, 1, 2), dt.date(2024, 8, 1)
+    overwrite_partitions(spark.createDataFrame([(1, "a", old), (2, "b", recent)], SCHEMA), path)
+    parts = spark.createDataFrame([("orders", old), ("orders", recent)], "entity string, ingest_date date")
+    tiers = retention_tiers(parts, "2024-08-15")
+    assert drop_expired_silver(spark, path, "orders", tiers) == [old]
+    assert len(table(spark, path)) == 2
+    drop_expired_silver(spark, path, "orders", tiers, confirm=True)
+    assert table(spark, path) == [(2, "b", recent)]
