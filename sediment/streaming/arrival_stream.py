@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sediment.operators import arrival as ops
 from sediment.plans.arrival import (
@@ -61,4 +60,4 @@ def arrival_stream(spark: SparkSession, base: str, state: str | None = None) ->
     query.awaitTermination()
     return store.read_or_empty(spark, results_path(state), RESULT_SCHEMA).select(
         "batch_id", "entity", "ok", "reason", "skipped"
-    ).where(F.lit(True))
+    )
