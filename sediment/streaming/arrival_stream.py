@@ -38,11 +38,23 @@ def gate_micro_batch(spark: SparkSession, base: str, state: str, batch: DataFram
     store.append_new(results, results_path(state), ["batch_id"])
 
 
+def manifest_source(spark: SparkSession, base: str, manifest_glob: str = "batch_manifests.parquet"):
+    """A file stream over the manifest table, stored either as one file in
+    ``base`` or as a folder of part files (new manifests arrive as new parts)."""
+    path = table_path(base, "batch_manifests")
+    schema = spark.read.parquet(path).schema
+    # Paths only: the listing tells a single file from a folder without reading content.
+    listed = [r["path"] for r in spark.read.format("binaryFile").load(path).select("path").limit(2).collect()]
+    single_file = len(listed) == 1 and listed[0].rstrip("/").endswith("/" + manifest_glob)
+    if single_file:
+        return spark.readStream.schema(schema).option("pathGlobFilter", manifest_glob).parquet(base)
+    return spark.readStream.schema(schema).parquet(path)
+
+
 def start_arrival_stream(spark: SparkSession, base: str, state: str, manifest_glob: str = "batch_manifests.parquet",
                          available_now: bool = True):
-    """Start the stream over manifest files in ``base`` matching ``manifest_glob``."""
-    schema = spark.read.parquet(table_path(base, "batch_manifests")).schema
-    source = spark.readStream.schema(schema).option("pathGlobFilter", manifest_glob).parquet(base)
+    """Start the stream over the manifests of ``base``."""
+    source = manifest_source(spark, base, manifest_glob)
 
     def each(batch: DataFrame, batch_no: int) -> None:
         marked_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)

@@ -108,3 +108,12 @@ def test_catalog_discovery_adds_new_folders(spark, small):
     assert both.where("entity = 'orders'").count() == n1
     assert both.where("entity = 'order_items'").count() > 0
     assert bronze.vanished_partitions(spark, s, "orders", "bronze_t1").count() == 0
+
+
+def test_stream_reads_a_folder_of_manifest_parts(spark, small):
+    folder = state()
+    # The same tables, with the manifests stored as a folder of part files.
+    for name in ("batch_manifests", "object_listing", "registry_events"):
+        spark.read.parquet(f"{small}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    streamed = arrival_stream(spark, folder, state())
+    assert same(streamed, arrival.validate_arrivals(spark, small, state()))
