@@ -93,3 +93,12 @@ def test_skip_and_quarantine(spark):
     ]
     after = {r.file_key for r in apply_quarantine(listing, quarantine_plan(results, manifests, listing)).collect()}
     assert "quarantine/orders/zero/p0.csv" in after and len(after) == listing.count()
+
+
+def test_stray_objects_are_unlisted_files_under_a_batch_folder(spark):
+    from sediment.operators.arrival import stray_objects
+
+    manifests, listing = setup(spark)
+    got = sorted((r.batch_id, r.file_key.rsplit("/", 1)[-1]) for r in stray_objects(manifests, listing).collect())
+    # 'miss' has P1.csv where the manifest lists p1.csv: stored but not listed.
+    assert got == [("miss", "P1.csv"), ("ok", "p2.csv.tmp")]
