@@ -117,3 +117,17 @@ def test_stream_reads_a_folder_of_manifest_parts(spark, small):
         spark.read.parquet(f"{small}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
     streamed = arrival_stream(spark, folder, state())
     assert same(streamed, arrival.validate_arrivals(spark, small, state()))
+
+
+def test_blocking_gate_stops_the_run_before_gold(spark, small):
+    from sediment.plans.gold import gold_merge_orders
+    from sediment.plans.quality import dq_gate
+
+    fails = dq_gate(spark, small).where("status = 'FAIL'").count()
+    s = state()
+    report = {r.stage: r.batches for r in daily_run.daily_run(spark, small, s).collect()}
+    gold = daily_run.current_gold(spark, s, "orders")
+    if fails:
+        assert report["quality"] == -fails and "gold" not in report and gold.count() == 0
+    else:
+        assert "gold" in report and same(gold, gold_merge_orders(spark, small))
