@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sediment.llm import exact_copies, mixing, near_copies, quality, tokens
+from sediment.llm import document_quality, exact_copies, mixing, near_copies, tokens
 from sediment.llm.common import documents, stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
-    return quality.drop_poor(docs, folder)
+    return document_quality.drop_poor(docs, folder)
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
