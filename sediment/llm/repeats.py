@@ -5,7 +5,7 @@ new symbols. A name is a hash of what it stands for, so equal substrings get
 the same interior symbols in every document without any exchange. Top-level
 symbols, phrases that start where a symbol is smallest among its neighbours,
 are compared over the whole corpus; only documents that share one are read
-again, and every window around a shared phrase is compared in full length.
+again, and every window with a shared phrase is compared in full length.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ REACH = 20
 PHRASE = WINDOW - EDGE - REACH + 1
 BASES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 MIX = np.uint64(0xD6E8FEB86659FD93)
+NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 # Rows sent on together.
 BATCH_ROWS = 200_000
 
@@ -100,19 +101,35 @@ def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[:-rest], values[rest:]) if rest else values
 
 
-def phrase_starts(tokens: np.ndarray) -> np.ndarray:
-    """Where phrases start: symbols smallest within some stretch of REACH words."""
+def symbol_values(tokens: np.ndarray) -> np.ndarray:
+    """The name of the symbol that starts at each word, NONE within symbols."""
     names, starts = symbols(tokens)
-    none = np.uint64(0xFFFFFFFFFFFFFFFF)
-    values = np.full(len(tokens), none)
+    values = np.full(len(tokens), NONE)
     values[starts] = names
+    return values
+
+
+def phrase_starts(tokens: np.ndarray) -> np.ndarray:
+    """Where phrases start: symbols smallest within some stretch of REACH words."""
+    values = symbol_values(tokens)
     least = np.zeros(len(tokens) + REACH - 1, np.uint64)
     least[REACH - 1 : len(tokens)] = sliding(values, REACH, np.minimum)
-    chosen = (sliding(least, REACH, np.maximum) == values) & (values != none)
-    found = np.flatnonzero(chosen)
+    found = np.flatnonzero((sliding(least, REACH, np.maximum) == values) & (values != NONE))
     return found[found <= len(tokens) - PHRASE]
 
 
+def window_starts(tokens: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """Windows whose own phrase, the smallest past their edge, is among the ``shared`` ones.
+
+    An equal window elsewhere has the same phrase in the same place.
+    """
+    values = symbol_values(tokens)
+    known = np.full(len(tokens), NONE)
+    known[shared] = values[shared]
+    least, least_known = (sliding(x[EDGE:], REACH, np.minimum) for x in (values, known))
+    return np.flatnonzero((least == least_known)[: len(tokens) - WINDOW + 1])
+
+
 def parse(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(id, n_words, sha, phrases, starts): digest of the words joined by blanks,
     and hash and position of each top-level phrase."""
@@ -144,7 +161,7 @@ def parse(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def windows(found: DataFrame) -> DataFrame:
-    """(id, start, h1, h2) of each window that holds a phrase of ``starts``."""
+    """(id, start, h1, h2) of each window whose phrase starts at one of ``starts``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, second = map(Spans, BASES)
@@ -161,12 +178,7 @@ def windows(found: DataFrame) -> DataFrame:
         for batch in batches:
             for i, text, starts in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
                 tokens = token_hashes(text.as_py().split())
-                at = np.asarray(starts.values, np.int64)
-                count = len(tokens) - WINDOW + 1
-                edges = np.zeros(count + 1, np.int64)
-                np.add.at(edges, np.clip(at + PHRASE - WINDOW, 0, count), 1)
-                np.add.at(edges, np.clip(at + 1, 0, count), -1)
-                near = np.flatnonzero(np.cumsum(edges[:-1]))
+                near = window_starts(tokens, np.asarray(starts.values, np.int64))
                 for x, column in zip(held, (np.full(len(near), i), near, first(tokens, WINDOW)[near].view(np.int64),
                                             second(tokens, WINDOW)[near].view(np.int64))):
                     x.append(column)
