@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Optional sign and digits only: ' 2', '2.0' and 'n/a' are not integers.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # Plain decimal text such as '59.98', '0.0', '7' or '.5'; no exponent, no words.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # 'YYYY-MM-DD HH:MM:SS', optionally with a fraction, or with 'T' for the space.
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
-SHA256_HEX = r"^[0-9a-f]{64}$"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
+SHA256_HEX = r"^[0-9a-f]{64}\z"
 
 
 def col_of(c: Column | str) -> Column:
@@ -77,10 +77,6 @@ def sha256_hex(c: Column | str) -> Column:
     return F.sha2(c.cast("string"), 256)
 
 
-def looks_like_sha256(c: Column | str) -> Column:
-    return col_of(c).rlike(SHA256_HEX)
-
-
 def utc_date(c: Column | str) -> Column:
     """The UTC calendar date of a timestamp (the session runs in UTC)."""
     return F.to_date(col_of(c))

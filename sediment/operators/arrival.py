@@ -100,7 +100,7 @@ def processed_batches(events: DataFrame) -> DataFrame:
 
 def skip_processed(manifests: DataFrame, events: DataFrame) -> DataFrame:
     """Landed batches still to be checked: no processed stage in the registry."""
-    m = manifests.select("batch_id", "entity", "ingest_date", "arrived_at").distinct()
+    m = latest_manifests(manifests).select("batch_id", "entity", "ingest_date", "arrived_at")
     return m.join(processed_batches(events), ["batch_id", "entity"], "left_anti")
 
 

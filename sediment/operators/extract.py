@@ -58,7 +58,7 @@ def child_scope(children: DataFrame, child_col: str, parents: DataFrame, parent_
     A semi-join: a child is kept once however many parent rows match, and
     NULL keys never match.
     """
-    keys = parents.select(F.col(parent_col).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
+    keys = parents.select(F.col(parent_col).alias("_pk")).where(F.col("_pk").isNotNull())
     return children.join(keys, children[child_col] == keys["_pk"], "left_semi")
 
 

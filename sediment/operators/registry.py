@@ -76,20 +76,3 @@ def new_marks(spark: SparkSession, marks: list[tuple], at: dt.datetime) -> DataF
         idx = None if stage == QUARANTINED else stage_index(stage)
         rows.append((batch_id, entity, stage, idx, {k: str(v) for k, v in (detail or {}).items()}, at))
     return spark.createDataFrame(rows, EVENT_SCHEMA)
-
-
-def unrecorded(marks: DataFrame, log: DataFrame) -> DataFrame:
-    """Marks whose (batch, entity, stage) the log does not hold yet, so a retried
-    step never registers twice."""
-    return marks.join(log.select("batch_id", "entity", "stage").distinct(), ["batch_id", "entity", "stage"], "left_anti")
-
-
-def is_done(stages: DataFrame, batch_id: str, entity: str, stage: str) -> bool:
-    """Whether a batch has reached ``stage`` (or beyond)."""
-    idx = stage_index(stage)
-    row = (
-        stages.where((F.col("batch_id") == batch_id) & (F.col("entity") == entity))
-        .select("stage_index")
-        .collect()
-    )
-    return bool(row) and row[0]["stage_index"] >= idx

@@ -406,7 +406,7 @@ FROM o JOIN f USING (customer_id) JOIN s USING (cohort_week)
 GROUP BY ALL
 """
 
-_ATTEMPTS = """(SELECT DISTINCT ON (run_id, task_id, started_at) run_id, data_date, run_type, task_id,
+_ATTEMPTS = """(SELECT DISTINCT run_id, data_date, run_type, task_id,
    timezone('UTC', started_at) AS started_at, timezone('UTC', finished_at) AS finished_at, succeeded
    FROM task_runs)"""
 _BUDGET = ("CASE WHEN contains(task_id, 'land_bronze') THEN 30 WHEN contains(task_id, 'lambda_arrival_validation') "

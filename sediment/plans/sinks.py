@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sediment.contracts import CONTRACTS
 from sediment.operators.arrival import admitted_batches
@@ -24,8 +25,9 @@ def silver_path(root: str, entity: str) -> str:
     return f"{root.rstrip('/')}/silver/{entity}"
 
 
-def rejects_path(root: str) -> str:
-    return f"{root.rstrip('/')}/rejects"
+def rejects_path(root: str, entity: str) -> str:
+    """Entities differ in their columns, so each has a rejects table of its own."""
+    return f"{root.rstrip('/')}/rejects/{entity}"
 
 
 def classified_rows(spark: SparkSession, base: str, entity: str, dates: list | None = None) -> DataFrame:
@@ -43,17 +45,24 @@ def classified_rows(spark: SparkSession, base: str, entity: str, dates: list | N
 
 
 def write_rejects(classified: DataFrame, path: str, entity: str) -> None:
-    """Store rejects partitioned by (entity, batch_id), replacing each batch's
-    earlier rejects; batches without rejects write nothing."""
+    """Store an entity's rejects partitioned by batch, replacing the earlier
+    rejects of every batch in ``classified``, of those without new ones too."""
+    spark = classified.sparkSession
     rejects = classified.where(F.col("reject_reason").isNotNull()).withColumn("entity", F.lit(entity))
-    with store.advisory_size(classified.sparkSession, store.TARGET_FILE_BYTES):
+    partitioned = [f for f in rejects.schema.fields if f.name != "batch_id"] + [rejects.schema["batch_id"]]
+    schema = T.StructType(partitioned)
+    clean = classified.groupBy("batch_id").agg(F.count("reject_reason").alias("n")).where("n = 0").select("batch_id")
+    earlier = store.read_or_empty(spark, path, schema).select("batch_id").distinct()
+    stale = [r.batch_id for r in earlier.join(clean, "batch_id", "left_semi").collect()]
+    with store.advisory_size(spark, store.TARGET_FILE_BYTES):
         (
-            store.sized(rejects, ["entity", "batch_id"])
+            store.sized(rejects, ["batch_id"])
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("entity", "batch_id")
+            .partitionBy("batch_id")
             .parquet(path)
         )
+    store.clear_partitions(spark, path, schema, "batch_id", stale)
 
 
 def write_silver(spark: SparkSession, base: str, entity: str, root: str, dates: list | None = None) -> DataFrame:
@@ -66,7 +75,7 @@ def write_silver(spark: SparkSession, base: str, entity: str, root: str, dates:
         if touched is None:
             touched = [r[0] for r in classified.select("ingest_date").distinct().collect()]
         store.overwrite_partitions(winners, silver_path(root, entity), "ingest_date", touched)
-        write_rejects(classified, rejects_path(root), entity)
+        write_rejects(classified, rejects_path(root, entity), entity)
         counts = classified.groupBy("batch_id", "ingest_date").agg(
             F.count(F.lit(1)).alias("rows_in"),
             F.count_if(F.col("reject_reason").isNull()).alias("rows_written"),
@@ -146,6 +155,6 @@ def compact_silver(spark: SparkSession, base: str, dates=()) -> DataFrame:
 def write_rejects_table(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Store silver orders' rejects per batch and read the rejects table back."""
     root = root or work_dir(spark, "rejects")
-    write_rejects(classified_rows(spark, base, "orders"), rejects_path(root), "orders")
+    write_rejects(classified_rows(spark, base, "orders"), rejects_path(root, "orders"), "orders")
     cols = [*CONTRACTS["orders"].column_names, "ingest_date", "batch_id", "reject_reason", "entity"]
-    return spark.read.parquet(rejects_path(root)).select(*cols)
+    return spark.read.parquet(rejects_path(root, "orders")).select(*cols)

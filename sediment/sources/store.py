@@ -25,7 +25,9 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) ->
     """The Parquet table at ``path``, or an empty frame of ``schema`` when none exists yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -90,9 +92,10 @@ def clear_partitions(spark: SparkSession, path: str, schema: T.StructType, parti
     name = catalog_table(spark, path, schema, [partition_col])
     data_cols = [f for f in schema.fields if f.name != partition_col]
     select = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
+    typed = "DATE" if isinstance(schema[partition_col].dataType, T.DateType) else ""
     for v in values:
         spark.sql(
-            f"INSERT OVERWRITE {name} PARTITION (`{partition_col}` = DATE'{v}') SELECT {select} WHERE false"
+            f"INSERT OVERWRITE {name} PARTITION (`{partition_col}` = {typed}'{v}') SELECT {select} WHERE false"
         )
 
 

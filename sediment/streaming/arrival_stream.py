@@ -13,31 +13,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sediment.operators import arrival as ops
-from sediment.plans.arrival import (
-    RESULT_SCHEMA,
-    listing_view,
-    record_gate,
-    registry_view,
-    results_path,
-)
+from sediment.plans.arrival import RESULT_SCHEMA, results_path, settle
 from sediment.session import work_dir
 from sediment.sources import store
 from sediment.sources.tables import table_path
 
 
-def gate_micro_batch(spark: SparkSession, base: str, state: str, batch: DataFrame, marked_at: dt.datetime) -> None:
-    """Gate the manifests of one micro-batch whose batch has no result yet."""
-    done = store.read_or_empty(spark, results_path(state), RESULT_SCHEMA).select("batch_id")
-    fresh = batch.join(done, "batch_id", "left_anti")
-    listing = listing_view(spark, base, state)
-    results = ops.gate_results(fresh, listing, registry_view(spark, base, state)).checkpoint(eager=True)
-    if results.isEmpty():
-        return
-    record_gate(spark, results, fresh, listing, state, marked_at)
-    store.append_new(results, results_path(state), ["batch_id"])
-
-
 def manifest_source(spark: SparkSession, base: str, manifest_glob: str = "batch_manifests.parquet"):
     """A file stream over the manifest table, stored either as one file in
     ``base`` or as a folder of part files (new manifests arrive as new parts)."""
@@ -58,7 +39,7 @@ def start_arrival_stream(spark: SparkSession, base: str, state: str, manifest_gl
 
     def each(batch: DataFrame, batch_no: int) -> None:
         marked_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        gate_micro_batch(spark, base, state, batch, marked_at)
+        settle(spark, base, batch, state, marked_at)
 
     writer = source.writeStream.foreachBatch(each).option("checkpointLocation", f"{state.rstrip('/')}/stream_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

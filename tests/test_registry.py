@@ -1,54 +1,69 @@
+"""The batch registry: where a batch stands, and which one a rerun takes up."""
+
 import datetime as dt
 
 import pytest
 
 from sediment.operators.registry import EVENT_SCHEMA, batch_stage, new_marks, open_batches
 
-T0 = dt.datetime(2024, 2, 2, 2, 0)
-
-
-def events(spark, rows):
-    full = [(b, e, s, None, {}, T0 + dt.timedelta(minutes=m)) for b, e, s, m in rows]
-    return spark.createDataFrame(full, EVENT_SCHEMA)
-
-
-def test_stage_only_moves_forward(spark):
-    ev = events(spark, [("b1", "orders", "LANDED", 0), ("b1", "orders", "VALIDATED", 1), ("b1", "orders", "LANDED", 2)])
-    row = batch_stage(ev).collect()[0]
-    assert (row.stage, row.stage_index, row.done_loaded) == ("VALIDATED", 1, False)
-    assert row.updated_at == T0 + dt.timedelta(minutes=1)
-
-
-def test_all_stages_reach_loaded_and_earliest_time_of_top_stage(spark):
-    stages = ["LANDED", "VALIDATED", "CRAWLED", "TRANSFORMED", "DQ_PASSED", "LOADED"]
-    rows = [("b1", "orders", s, i) for i, s in enumerate(stages)] + [("b1", "orders", "LOADED", 9),
-                                                                      ("b1", "orders", "ARCHIVED", 10)]
-    row = batch_stage(events(spark, rows)).collect()[0]
-    assert row.done_loaded and row.updated_at == T0 + dt.timedelta(minutes=5)
-
-
-def test_unknown_stage_only_batches_are_absent_and_quarantine_flags(spark):
-    ev = events(spark, [("b1", "orders", "ARCHIVED", 0), ("b2", "orders", "LANDED", 0),
-                        ("b2", "orders", "QUARANTINED", 1), ("b3", "orders", "landed", 0)])
-    rows = {r.batch_id: r for r in batch_stage(ev).collect()}
-    assert set(rows) == {"b2"} and rows["b2"].quarantined
-
-
-def test_unknown_stage_in_a_new_mark_is_an_error(spark):
+NOON = dt.datetime(2025, 6, 3, 12, 0)
+
+
+def log(spark, text):
+    """Events written as 'minute batch entity STAGE', one per line."""
+    rows = []
+    for line in text.strip().splitlines():
+        minute, batch, entity, stage = line.split()
+        rows.append((batch, entity, stage, None, {}, NOON + dt.timedelta(minutes=int(minute))))
+    return spark.createDataFrame(rows, EVENT_SCHEMA)
+
+
+def test_each_batch_stands_at_its_highest_stage_since_first_reaching_it(spark):
+    found = batch_stage(log(spark, """
+        7  p-1 products  CRAWLED
+        3  p-1 products  CRAWLED
+        40 p-1 products  LANDED
+        5  c-9 customers DQ_PASSED
+        6  c-9 customers LOADED
+        2  c-9 products  VALIDATED
+    """)).collect()
+    got = {(r.batch_id, r.entity): (r.stage, r.stage_index, (r.updated_at - NOON).seconds // 60, r.done_loaded) for r in found}
+    assert got == {
+        ("p-1", "products"): ("CRAWLED", 2, 3, False),
+        ("c-9", "customers"): ("LOADED", 5, 6, True),
+        ("c-9", "products"): ("VALIDATED", 1, 2, False),
+    }
+
+
+def test_other_stage_texts_say_nothing_but_quarantine_is_remembered(spark):
+    found = batch_stage(log(spark, """
+        1 x-1 orders QUARANTINED
+        2 x-2 orders Loaded
+        3 x-3 orders TRANSFORMED
+        4 x-3 orders QUARANTINED
+        5 x-3 orders PURGED
+    """)).collect()
+    assert [(r.batch_id, r.stage, r.quarantined) for r in found] == [("x-3", "TRANSFORMED", True)]
+
+
+def test_a_rerun_takes_up_one_open_batch_per_entity(spark):
+    text = """
+        10 k-1 categories VALIDATED
+        10 k-2 categories LANDED
+        30 k-3 categories LANDED
+        31 k-3 categories QUARANTINED
+        5  d-1 departments LOADED
+        8  i-1 order_items LANDED
+    """
+    opened = {r.entity: r.batch_id for r in open_batches(batch_stage(log(spark, text))).collect()}
+    assert opened == {"categories": "k-2", "order_items": "i-1"}
+    text += "    50 k-2 categories LOADED\n        51 i-1 order_items LOADED"
+    opened = {r.entity: r.batch_id for r in open_batches(batch_stage(log(spark, text))).collect()}
+    assert opened == {"categories": "k-1"}
+
+
+def test_marks_hold_known_stages_only(spark):
+    marked = new_marks(spark, [("q-1", "orders", "QUARANTINED", {"reason": "size"})], NOON).first()
+    assert marked.stage_index is None and marked.detail == {"reason": "size"}
     with pytest.raises(ValueError):
-        new_marks(spark, [("b1", "orders", "SHIPPED", {})], T0)
-
-
-def test_open_batch_is_reused_until_loaded(spark):
-    rows = [("b1", "orders", "TRANSFORMED", 0), ("b2", "orders", "LOADED", 1)]
-    got = open_batches(batch_stage(events(spark, rows))).collect()
-    assert [(r.entity, r.batch_id) for r in got] == [("orders", "b1")]
-    rows.append(("b1", "orders", "LOADED", 2))
-    assert open_batches(batch_stage(events(spark, rows))).collect() == []
-
-
-def test_open_batch_newest_first_ties_by_greatest_id(spark):
-    rows = [("b1", "orders", "LANDED", 0), ("b3", "orders", "LANDED", 5), ("b2", "orders", "LANDED", 5),
-            ("b4", "orders", "LANDED", 9), ("b4", "orders", "QUARANTINED", 10)]
-    got = open_batches(batch_stage(events(spark, rows))).collect()
-    assert [r.batch_id for r in got] == ["b3"]
+        new_marks(spark, [("q-1", "orders", "PURGED", {})], NOON)
