@@ -194,9 +194,6 @@ FOREIGN_KEYS: tuple[ForeignKey, ...] = (
     ForeignKey("categories_departments", "categories", "category_department_id", "departments", "department_id", "warn"),
 )
 
-# Incremental children are scoped to the window of their parent entity.
-CHILD_SCOPE = {"order_items": ("order_item_order_id", "orders", "order_id")}
-
 
 def raw_table_name(entity: str) -> str:
     return f"raw_{entity}"
@@ -252,6 +249,9 @@ class ServiceLevels:
         )
     )
     gold_load_task: str = "redshift_load"
+    # Hours from a failed task to gold loaded again, and for a one-day backfill.
+    recovery_hours: int = 4
+    backfill_hours: int = 2
 
 
 # Personal-data columns when a configuration does not name them.

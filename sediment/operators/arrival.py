@@ -203,3 +203,22 @@ def stray_objects(manifests: DataFrame, listing: DataFrame) -> DataFrame:
     return under.join(listed, "file_key", "left_anti").select(
         "batch_id", "entity", "file_key", "size_bytes", "last_modified"
     )
+
+
+def vanished_batches(manifests: DataFrame, listing: DataFrame) -> DataFrame:
+    """Landed batches whose folder holds no data file any more, and whether
+    their files lie in quarantine.
+
+    Data files end in ``.csv`` and do not start with ``_`` or ``.``.
+    """
+    m = latest_manifests(manifests).select("batch_id", "entity", "ingest_date", "prefix", "row_count")
+    m = m.withColumn("_prefix", store_key("prefix"))
+    files = listing.where(F.col("file_key").endswith(".csv"))
+    folders = files.select("file_key", F.explode(folder_prefixes("file_key")).alias("_prefix"))
+    data = folders.where(~F.substring_index("file_key", "/", -1).rlike(r"^[_.]")).select("_prefix")
+    moved = folders.select(F.col("_prefix").alias("_quarantine")).where(F.col("_quarantine").startswith("quarantine/")).distinct()
+    gone = m.join(data, "_prefix", "left_anti")
+    gone = gone.withColumn("_quarantine", F.concat_ws("/", F.lit("quarantine"), "entity", "batch_id", F.lit("")))
+    return gone.join(moved.withColumn("_moved", F.lit(True)), "_quarantine", "left").select(
+        "batch_id", "entity", "ingest_date", "prefix", "row_count", F.coalesce("_moved", F.lit(False)).alias("quarantined")
+    )

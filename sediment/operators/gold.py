@@ -116,7 +116,8 @@ def _as_text(c, type_name: str):
     return c.cast("string")
 
 
-def apply_batches(gold: DataFrame, winners: DataFrame, order: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+def apply_batches(gold: DataFrame, winners: DataFrame, order: DataFrame, keys: list[str], columns: list[str],
+                  batches: DataFrame | None = None) -> DataFrame:
     """Gold after applying the batches of ``winners`` onto an existing gold table.
 
     Rows an earlier attempt of any applied batch wrote are retracted first;
@@ -124,9 +125,10 @@ def apply_batches(gold: DataFrame, winners: DataFrame, order: DataFrame, keys: l
     remaining gold rows and the applied batches' rows. Applying batches in
     arrival order one at a time gives the same table; an older batch applied
     late never displaces a newer gold row. Gold rows whose batch has no known
-    arrival rank below every applied batch.
+    arrival rank below every applied batch. ``batches`` names the applied
+    batches where some of them may have no winners.
     """
-    applied = winners.select("batch_id").distinct()
+    applied = (winners if batches is None else batches).select("batch_id").distinct()
     kept = gold.join(applied, "batch_id", "left_anti")
     ranked_gold = kept.join(order, "batch_id", "left").withColumn(
         "_applied_at", F.coalesce(F.col("_applied_at"), F.lit("0001-01-01 00:00:00").cast("timestamp"))

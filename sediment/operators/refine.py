@@ -4,14 +4,12 @@ Every input row comes out exactly once: as a winner (``reject_reason`` NULL),
 as ``null_mandatory`` when a mandatory column is NULL, or as ``duplicate_pk``
 when another valid row of its key wins.
 
-The winner of a key is found with aggregations, never a window: a
-fixed-width hash aggregation (row count, latest arrival) decides most keys,
-and an aggregation over a struct whose field order is the ranking (arrival
-time, then the tie-break columns, then a row identity) settles the rows tied
-on arrival. ``max`` of a struct puts NULL fields last. Both aggregations
-combine map-side, so a key holding a third of all rows never gathers in one
-task. Rows are classified by joining back to the results; the adaptive
-planner broadcasts small sides and splits a skewed key's partition.
+The winner of a key is found with an aggregation, never a window: ``max`` of
+a struct whose field order is the ranking (arrival time, then the tie-break
+columns, then a row identity), NULL fields last. It combines map-side, so a
+key holding a third of all rows never gathers in one task. Rows are classified
+by joining back on the row identity, which no two rows share: that join is
+even whatever the keys are.
 """
 
 from __future__ import annotations
@@ -53,39 +51,15 @@ def classify(
 ) -> DataFrame:
     """Tag each row with ``reject_reason``: NULL for winners, else why it lost.
 
-    ``rank_cols[0]`` is the arrival time. Most keys are decided by it alone,
-    so the search runs in two steps:
-
-    1. a hash aggregation (fixed-width buffers, combined map-side) gives each
-       group its valid row count and latest arrival; a row is the winner
-       when it is its group's only valid row, and a duplicate when it
-       arrived earlier than the latest;
-    2. only rows tied on the latest arrival go through the exact ranking,
-       ``max(struct(rank columns…, row id))``, and are joined back to it.
-
     ``typed`` should carry ``_row_uid``; in-memory inputs get a generated one.
     Rows with a missing mandatory value are rejected before ranking, so an
     older valid row beats a newer invalid one.
     """
     typed = with_generated_uid(typed) if ROW_UID not in typed.columns else typed
-    arrival = rank_cols[0]
-    flagged = typed.withColumn("_bad", missing_mandatory(contract, typed.columns))
-    valid = flagged.where(~F.col("_bad"))
-    stats = valid.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("_n"), F.max(arrival).alias("_latest")
-    )
-    joined = flagged.join(stats, group_cols, "left")
-    late = F.col("_latest").isNotNull() & (F.col(arrival).isNull() | (F.col(arrival) < F.col("_latest")))
-    tied = ~F.col("_bad") & (F.col("_n") > 1) & ~late
-    winners = winner_ids(joined.where(tied), group_cols, rank_cols)
-    decided = joined.join(winners, group_cols, "left")
-    reason = (
-        F.when(F.col("_bad"), F.lit(NULL_MANDATORY))
-        .when(F.col("_n") == 1, F.lit(None).cast("string"))
-        .when(late, F.lit(DUPLICATE_PK))
-        .when(F.col(ROW_UID) == F.col("_winner"), F.lit(None).cast("string"))
-        .otherwise(F.lit(DUPLICATE_PK))
-    )
+    bad = missing_mandatory(contract, typed.columns)
+    winners = winner_ids(typed.where(~bad), group_cols, rank_cols).select(F.col("_winner").alias(ROW_UID), F.lit(True).alias("_won"))
+    decided = typed.join(winners, ROW_UID, "left")
+    reason = F.when(bad, F.lit(NULL_MANDATORY)).when(F.col("_won").isNull(), F.lit(DUPLICATE_PK))
     out_cols = [c for c in typed.columns if c != ROW_UID]
     return decided.select(*out_cols, reason.alias("reject_reason"))
 
@@ -100,15 +74,3 @@ def subtract_invalid(typed: DataFrame, contract: EntityContract) -> DataFrame:
     """The valid typed rows as a set: rows missing a mandatory value removed and
     identical rows collapsed (a distinct over all columns)."""
     return typed.where(~missing_mandatory(contract, typed.columns)).distinct()
-
-
-def split_outcomes(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(winners without the reason column, rejects with it)."""
-    winners = classified.where(F.col("reject_reason").isNull()).drop("reject_reason")
-    rejects = classified.where(F.col("reject_reason").isNotNull())
-    return winners, rejects
-
-
-def union_rejects(null_rejects: DataFrame, duplicate_rejects: DataFrame) -> DataFrame:
-    """Both reject sets stacked by column name, repeats kept."""
-    return null_rejects.unionByName(duplicate_rejects, allowMissingColumns=True)

@@ -9,39 +9,24 @@ assumption. The fact join is a shuffle join on the order key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sediment.operators.arrival import latest_manifests
 from sediment.operators.extract import window_condition
 from sediment.operators.registry import batch_stage
-from sediment.plans.gold import (
-    gold_merge_customers,
-    gold_merge_dimensions,
-    gold_merge_order_items,
-    gold_merge_orders,
-    gold_merge_products,
-)
-from sediment.plans.silver import admitted_table
+from sediment.plans.gold import gold_merge_orders
+from sediment.plans.gold_tables import gold_tables
 from sediment.sources.tables import manifests, registry_events
 
-def gold_daily_sales(spark: SparkSession, base: str) -> DataFrame:
+
+def gold_daily_sales(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     """Orders, lines, units and revenue per order day and department."""
-    admitted = admitted_table(spark, base)
-    orders = gold_merge_orders(spark, base, admitted).select(
-        F.col("order_id"), F.to_date("order_date").alias("order_day")
-    )
-    lines = gold_merge_order_items(spark, base, admitted).select(
-        "order_item_id", "order_item_order_id", "order_item_product_id", "order_item_quantity", "order_item_subtotal"
-    )
-    products = gold_merge_products(spark, base, admitted).select("product_id", "product_category_id")
-    dims = gold_merge_dimensions(spark, base, admitted)
-    categories = dims.where(F.col("entity") == "categories").select(
-        F.col("id").alias("category_id"), F.col("parent_id").alias("category_department_id")
-    )
-    departments = dims.where(F.col("entity") == "departments").select(
-        F.col("id").alias("department_id"), F.col("name").alias("department_name")
-    )
+    gold = gold_tables(spark, base, ("orders", "order_items", "products", "categories", "departments"), state)
+    orders = gold["orders"].select("order_id", F.to_date("order_date").alias("order_day"))
+    lines, products = gold["order_items"], gold["products"].select("product_id", "product_category_id")
+    categories = gold["categories"].select("category_id", "category_department_id")
+    departments = gold["departments"].select("department_id", "department_name")
     # Products, categories and departments form one small dimension row per product.
     product_dept = (
         products.join(categories, products.product_category_id == categories.category_id, "left")
@@ -70,17 +55,17 @@ def order_status_counts(spark: SparkSession, base: str, watermark: str | None =
     )
 
 
-def customer_repeat_purchase(spark: SparkSession, base: str) -> DataFrame:
+def customer_repeat_purchase(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     """Per gold customer: orders, first and last order, active days, repeat buyer."""
-    admitted = admitted_table(spark, base)
-    orders = gold_merge_orders(spark, base, admitted).where(F.col("order_customer_id").isNotNull())
+    gold = gold_tables(spark, base, ("customers", "orders"), state)
+    orders = gold["orders"].where(F.col("order_customer_id").isNotNull())
     per_customer = orders.groupBy(F.col("order_customer_id").alias("customer_id")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.min("order_date").alias("first_order_at"),
         F.max("order_date").alias("last_order_at"),
         F.countDistinct(F.to_date("order_date")).alias("active_days"),
     )
-    customers = gold_merge_customers(spark, base, admitted).select("customer_id")
+    customers = gold["customers"].select("customer_id")
     joined = customers.join(per_customer, "customer_id", "left")
     n = F.coalesce("orders", F.lit(0)).cast("bigint")
     return joined.select(
@@ -89,34 +74,28 @@ def customer_repeat_purchase(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def customer_acquisition_cohorts(spark: SparkSession, base: str) -> DataFrame:
-    """Customers by week of first order, and how many order again in each later week."""
-    orders = gold_merge_orders(spark, base).where(F.col("order_customer_id").isNotNull())
-    weekly = orders.select(
-        F.col("order_customer_id").alias("customer_id"),
-        F.date_trunc("week", "order_date").cast("date").alias("week"),
-    )
-    first = weekly.groupBy("customer_id").agg(F.min("week").alias("cohort_week"))
-    activity = weekly.join(first, "customer_id").withColumn(
-        "week_offset", (F.datediff("week", "cohort_week") / 7).cast("int")
+def customer_acquisition_cohorts(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
+    """Customers by week of first order, and how many order again in each later week.
+
+    Orders are first counted per customer and week, so that a shared account
+    with very many orders is no larger than any other.
+    """
+    orders = gold_tables(spark, base, ("orders",), state)["orders"].where(F.col("order_customer_id").isNotNull())
+    weekly = orders.groupBy("order_customer_id", F.date_trunc("week", "order_date").cast("date").alias("week")).agg(
+        F.count(F.lit(1)).alias("orders")
     )
-    sizes = first.groupBy("cohort_week").agg(F.count(F.lit(1)).cast("bigint").alias("cohort_size"))
-    cells = activity.groupBy("cohort_week", "week_offset").agg(
-        F.countDistinct("customer_id").cast("bigint").alias("customers"),
-        F.count(F.lit(1)).cast("bigint").alias("orders"),
+    weekly = weekly.withColumn("cohort_week", F.min("week").over(Window.partitionBy("order_customer_id")))
+    cells = weekly.groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset")).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("orders").alias("orders")
     )
-    return cells.join(sizes, "cohort_week").select("cohort_week", "week_offset", "cohort_size", "customers", "orders")
+    # All customers of a cohort order in its first week.
+    size = F.max(F.when(F.col("week_offset") == 0, F.col("customers"))).over(Window.partitionBy("cohort_week"))
+    return cells.select("cohort_week", "week_offset", size.alias("cohort_size"), "customers", "orders")
 
 
-def gold_lineage(spark: SparkSession, base: str) -> DataFrame:
+def gold_lineage(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     """Per (entity, batch) stamping gold rows: how many survive, where and when it landed, its stage."""
-    admitted = admitted_table(spark, base)
-    tables = {
-        "orders": gold_merge_orders(spark, base, admitted),
-        "order_items": gold_merge_order_items(spark, base, admitted),
-        "customers": gold_merge_customers(spark, base, admitted),
-        "products": gold_merge_products(spark, base, admitted),
-    }
+    tables = gold_tables(spark, base, ("orders", "order_items", "customers", "products"), state)
     counts = None
     for entity, df in tables.items():
         part = df.groupBy("batch_id").agg(F.count(F.lit(1)).cast("bigint").alias("gold_rows")).withColumn(

@@ -105,12 +105,6 @@ def silver_refine_dimensions(spark: SparkSession, base: str, admitted: DataFrame
     return parts[0].unionByName(parts[1])
 
 
-def silver_winners(spark: SparkSession, base: str, entity: str) -> DataFrame:
-    """Silver rows of an entity (reject_reason NULL), without the reason column."""
-    df = refine_from_folder(spark, base, entity)
-    return df.where(F.col("reject_reason").isNull()).drop("reject_reason")
-
-
 __all__ = [
     "refine_entity",
     "silver_refine_orders",

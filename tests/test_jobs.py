@@ -1,5 +1,6 @@
 """Whole jobs on the smallest tables: reruns, restarts and what each write keeps."""
 
+import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
@@ -123,11 +124,35 @@ def test_blocking_gate_stops_the_run_before_gold(spark, small):
     from sediment.plans.gold import gold_merge_orders
     from sediment.plans.quality import dq_gate
 
-    fails = dq_gate(spark, small).where("status = 'FAIL'").count()
     s = state()
     report = {r.stage: r.batches for r in daily_run.daily_run(spark, small, s).collect()}
+    checks = spark.read.parquet(daily_run.quality_path(s))
+    # Every ingest date is checked, the latest as the single check sees it.
+    last = checks.agg(F.max("ingest_date")).first()[0]
+    alone = dq_gate(spark, small, last)
+    assert checks.select("ingest_date").distinct().count() > 1
+    assert same(checks.where(F.col("ingest_date") == last).select(alone.columns), alone)
+    fails = checks.where("status = 'FAIL'").count()
     gold = daily_run.current_gold(spark, s, "orders")
     if fails:
         assert report["quality"] == -fails and "gold" not in report and gold.count() == 0
     else:
         assert "gold" in report and same(gold, gold_merge_orders(spark, small))
+
+
+def test_a_retry_takes_back_all_rows_of_its_earlier_attempt(spark):
+    from sediment.plans.gold_tables import gold_schema, write_key_ranges
+
+    s = state()
+    at, day = dt.datetime(2024, 2, 1), dt.date(2024, 2, 1)
+    silver = "order_id long, order_date timestamp, order_customer_id long, order_status string, batch_id string, ingest_date date"
+    row = lambda i, batch: (i, at, 1, "CLOSED", batch)
+    far = 5_000_000
+    gold = spark.createDataFrame([row(*r) for r in [(1, "a"), (2, "b"), (far, "b")]], gold_schema("orders").rsplit(",", 1)[0])
+    write_key_ranges(gold, s, "orders")
+    # The retry of batch b holds neither of the keys that its first attempt wrote.
+    spark.createDataFrame([(*row(3, "b"), day)], silver).write.partitionBy("ingest_date").parquet(sinks.silver_path(s, "orders"))
+    batches = spark.createDataFrame([("b", "orders")], "batch_id string, entity string")
+    order = spark.createDataFrame([("a", at), ("b", at)], "batch_id string, _applied_at timestamp")
+    assert daily_run.load_gold(spark, s, "orders", batches, order) == 2
+    assert {(r.order_id, r.batch_id) for r in daily_run.current_gold(spark, s, "orders").collect()} == {(1, "a"), (3, "b")}
