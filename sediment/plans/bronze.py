@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sediment.contracts import CONTRACTS
-from sediment.session import work_dir
+from sediment.session import ensure_checkpoint_dir, work_dir
 from sediment.sources import bronze
 from sediment.sources.tables import read_raw
 
+LOG = logging.getLogger(__name__)
 ENTITIES = ("departments", "categories", "customers", "products", "orders", "order_items")
 
 
@@ -69,8 +71,8 @@ def discover(spark: SparkSession, root: str, entities, catalog_prefix: str = "br
     describe every (ingest_date, batch_id) partition holding data files.
 
     Tables use contract names and text types; new folders are added to the
-    catalog on each run, and partitions whose folder disappeared stay
-    registered (reported by ``vanished_partitions``) until dropped on request.
+    catalog on each run. Partitions whose folder disappeared stay registered,
+    with no files and no rows, until dropped on request; they are logged.
     """
     rows = []
     for entity in entities:
@@ -89,17 +91,25 @@ def discover(spark: SparkSession, root: str, entities, catalog_prefix: str = "br
             F.countDistinct(F.col("_metadata.file_path")).cast("int").alias("file_count"),
             F.count(F.lit(1)).cast("bigint").alias("row_count"),
         )
-        rows.append(scanned.withColumn("entity", F.lit(entity)))
-    return reduce(lambda a, b: a.unionByName(b), rows).select("entity", "ingest_date", "batch_id", "file_count", "row_count")
+        found = registered_partitions(spark, table).join(scanned, ["ingest_date", "batch_id"], "left").na.fill(0)
+        rows.append(found.withColumn("entity", F.lit(entity)))
+    ensure_checkpoint_dir(spark)
+    found = reduce(lambda a, b: a.unionByName(b), rows).select("entity", "ingest_date", "batch_id", "file_count", "row_count").checkpoint()
+    for r in found.where("file_count = 0").toLocalIterator():
+        LOG.warning("no data left for %s batch %s of %s", r.entity, r.batch_id, r.ingest_date)
+    return found
 
 
-def vanished_partitions(spark: SparkSession, root: str, entity: str, catalog_prefix: str = "bronze") -> DataFrame:
-    """Registered partitions whose folder holds no data files any more (logged, not dropped)."""
-    table = f"{catalog_prefix}_{entity}"
-    registered = spark.sql(f"SHOW PARTITIONS {table}").select(
+def registered_partitions(spark: SparkSession, table: str) -> DataFrame:
+    return spark.sql(f"SHOW PARTITIONS {table}").select(
         F.regexp_extract("partition", r"ingest_date=([^/]+)", 1).cast("date").alias("ingest_date"),
         F.regexp_extract("partition", r"batch_id=([^/]+)", 1).alias("batch_id"),
     )
+
+
+def vanished_partitions(spark: SparkSession, root: str, entity: str, catalog_prefix: str = "bronze") -> DataFrame:
+    """Registered partitions whose folder holds no data files any more (logged, not dropped)."""
+    registered = registered_partitions(spark, f"{catalog_prefix}_{entity}")
     present = bronze.part_files(spark, bronze.entity_folder(root, entity)).select(
         F.regexp_extract("path", r"ingest_date=([0-9-]+)", 1).cast("date").alias("ingest_date"),
         F.regexp_extract("path", r"batch_id=([^/]+)", 1).alias("batch_id"),

@@ -10,12 +10,14 @@ actually written (size, MD5 and record count of each), after the data.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sediment.contracts import CONTRACTS, EntityContract, StorageSettings
+from sediment.sources import store
 from sediment.sources.tables import ROW_UID
 
 SETTINGS = StorageSettings()
@@ -37,6 +39,12 @@ CSV_OPTIONS = {
 # Reading back: records may span lines inside quotes.
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "PERMISSIVE"}
 
+MANIFEST_SCHEMA = (
+    "batch_id string, entity string, source string, ingest_date date, prefix string, row_count bigint, file_count int, "
+    "files array<struct<key: string, bytes: bigint, checksum: string, rows: bigint>>, load_type string, "
+    "arrived_at timestamp, schema array<struct<name: string, type: string>>"
+)
+
 
 def entity_folder(root: str, entity: str, source: str = "mysql") -> str:
     return f"{root.rstrip('/')}/raw/{source}/{entity}"
@@ -115,8 +123,8 @@ def land(extract: DataFrame, contract: EntityContract, root: str, source: str =
 
     Rows are spread over a batch's planned parts by a hash of their identity
     and written by (ingest_date, batch_id); a batch's folder is replaced as a
-    whole, so landing it again leaves no stale parts. A part never holds more
-    rows than its batch's sizing allows. Batches without the source's extra
+    whole, so landing it again leaves no stale parts. A part holds about the
+    rows of its batch's own sizing, whatever other batches are landed with it. Batches without the source's extra
     columns are written with the contract columns only.
     """
     presence = extra_presence(extract, contract)
@@ -135,13 +143,14 @@ def _land_version(extract: DataFrame, cols: list[str], contract: EntityContract,
     plan = part_sizing(extract, contract, settings, cols).select("batch_id", "rows_per_file", "parts").collect()
     if not plan:
         return
-    sizing = spark.createDataFrame(plan, "batch_id string, rows_per_file int, parts int")
+    starts = accumulate((r["parts"] for r in plan), initial=0)
+    sizing = spark.createDataFrame([(r["batch_id"], r["parts"], n) for r, n in zip(plan, starts)], "batch_id string, parts int, first int")
     cap = max(r["rows_per_file"] for r in plan)
     ident = F.col(ROW_UID) if ROW_UID in extract.columns else F.struct(*[F.col(c) for c in cols])
-    spread = extract.join(F.broadcast(sizing), "batch_id").withColumn("_part", F.pmod(F.xxhash64(ident), F.col("parts")))
-    out = spread.repartition("batch_id", "_part").select(
-        *[F.col(c).cast("string").alias(c) for c in cols], "ingest_date", "batch_id"
-    )
+    # Every planned part is a task of its own, so no two parts share a file.
+    part = F.col("first") + F.pmod(F.xxhash64(ident), F.col("parts")).cast("int")
+    spread = extract.join(sizing, "batch_id").repartitionById(sum(r["parts"] for r in plan), part)
+    out = spread.select(*[F.col(c).cast("string").alias(c) for c in cols], "ingest_date", "batch_id")
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -152,8 +161,8 @@ def _land_version(extract: DataFrame, cols: list[str], contract: EntityContract,
     )
 
 
-def part_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every data part under a landing folder: key, bytes and MD5 of its bytes.
+def part_files(spark: SparkSession, folder: str | list[str]) -> DataFrame:
+    """Every data part under landing folders: key, bytes and MD5 of its bytes.
 
     Names starting with '_' or '.' are not parts. A 0-byte part has the MD5 of
     no bytes.
@@ -198,14 +207,20 @@ def record_counts(spark: SparkSession, folder: str | list[str], n_columns: int)
     )
 
 
-def build_manifests(spark: SparkSession, root: str, contract: EntityContract, schema_columns: DataFrame | None = None,
-                    source: str = "mysql", arrived_at=None) -> DataFrame:
-    """Manifests of every batch folder of an entity, from the files written.
+def build_manifests(spark: SparkSession, root: str, contract: EntityContract, landed: DataFrame,
+                    schema_columns: DataFrame | None = None, source: str = "mysql", arrived_at=None) -> DataFrame | None:
+    """Manifests of the ``landed`` batches (batch_id, ingest_date) of an entity,
+    from the files written; None without any.
+
+    Only the folders of their ingest dates are read.
 
     ``schema_columns`` (batch_id, has_extra) says which batches carry the
     entity's extra columns; the manifest schema lists them after the contract.
     """
-    folder = entity_folder(root, contract.name, source)
+    dates = [r[0] for r in landed.select("ingest_date").distinct().collect()]
+    if not dates:
+        return None
+    folder = [f"{entity_folder(root, contract.name, source)}/ingest_date={d}" for d in dates]
     files = part_files(spark, folder)
     counts = record_counts(spark, folder, len(contract.columns) + len(contract.known_extras))
     parts = files.join(counts, "path", "left").select(
@@ -218,6 +233,7 @@ def build_manifests(spark: SparkSession, root: str, contract: EntityContract, sc
             F.coalesce("rows", F.lit(0).cast("bigint")).alias("rows"),
         ).alias("f"),
     )
+    parts = parts.join(landed, ["batch_id", "ingest_date"], "left_semi")
     grouped = parts.groupBy("batch_id", "ingest_date").agg(F.sort_array(F.collect_list("f")).alias("files"))
     base_schema = [F.struct(F.lit(c.name).alias("name"), F.lit(c.manifest_type).alias("type")) for c in contract.columns]
     extra_schema = [F.struct(F.lit(c).alias("name"), F.lit("string").alias("type")) for c in contract.known_extras]
@@ -260,6 +276,9 @@ def land_entities(spark: SparkSession, extracts: dict[str, DataFrame], root: str
                   arrived_at=None, parallel: int = 4) -> DataFrame:
     """Land several entities' extracts, then write their manifests after the data.
 
+    Returns all manifests below ``root``; those of earlier landings stay as
+    they are unless their batch is landed again.
+
     Entities are independent, so their landing jobs are submitted from a few
     driver threads at once and share the cluster.
     """
@@ -269,18 +288,21 @@ def land_entities(spark: SparkSession, extracts: dict[str, DataFrame], root: str
         entity, extract = item
         contract = CONTRACTS[entity]
         land(extract, contract, root, source)
-        return build_manifests(spark, root, contract, extra_presence(extract, contract), source, arrived_at)
+        landed = extract.select("batch_id", "ingest_date")
+        return build_manifests(spark, root, contract, landed, extra_presence(extract, contract), source, arrived_at)
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        built = list(pool.map(one, extracts.items()))
-    manifest = reduce(lambda a, b: a.unionByName(b), built)
-    (
-        manifest.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("entity")
-        .parquet(manifests_folder(root))
-    )
-    return spark.read.parquet(manifests_folder(root))
+        built = [m for m in pool.map(one, extracts.items()) if m is not None]
+    if built:
+        manifest = reduce(lambda a, b: a.unionByName(b), built)
+        (
+            manifest.repartition("batch_id")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("entity", "ingest_date", "batch_id")
+            .parquet(manifests_folder(root))
+        )
+    return store.read_or_empty(spark, manifests_folder(root), MANIFEST_SCHEMA)
 
 
 def scan_delimited(spark: SparkSession, folder: str, contract: EntityContract, with_extras: bool = False) -> DataFrame:

@@ -5,8 +5,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from sediment.contracts import PRODUCTS
-from sediment.sources.bronze import entity_folder, land_entities, part_sizing, scan_delimited
+from sediment.contracts import PRODUCTS, StorageSettings
+from sediment.sources.bronze import build_manifests, entity_folder, land, land_entities, part_sizing, scan_delimited
 
 SCHEMA = ("product_id bigint, product_category_id bigint, product_name string, product_description string, "
           "product_price string, product_image string, ingest_date date, batch_id string")
@@ -57,6 +57,31 @@ def test_landing_again_replaces_the_batch_folder(spark):
     assert scan_delimited(spark, entity_folder(root, "products"), PRODUCTS).count() == len(ROWS)
 
 
+def test_a_later_landing_leaves_earlier_manifests_alone(spark):
+    root = tempfile.mkdtemp(prefix="sediment-bronze-")
+    extract = spark.createDataFrame(ROWS, SCHEMA)
+    land_one = lambda batch, hour: land_entities(
+        spark, {"products": extract.where(F.col("batch_id") == batch)}, root, arrived_at=dt.datetime(2024, 2, 2, hour))
+    first = land_one("0123456789", 1).collect()
+    both = {r.batch_id: r for r in land_one("abcdef", 2).collect()}
+    assert len(both) == 2 and [both["0123456789"]] == first
+    assert {r.batch_id for r in land_one("no such batch", 3).collect()} == set(both)
+
+
+def test_each_batch_keeps_its_own_part_size(spark):
+    root = tempfile.mkdtemp(prefix="sediment-bronze-")
+    rows = [(i, 1, "n" * (400 if batch == "wide" else 4), "", "1", "", D, batch) for batch in ("wide", "thin") for i in range(400)]
+    extract = spark.createDataFrame(rows, SCHEMA)
+    settings = StorageSettings(bronze_part_bytes=8_000, bronze_min_rows=1, bronze_max_rows=300)
+    planned = {r.batch_id: r for r in part_sizing(extract, PRODUCTS, settings).collect()}
+    land(extract, PRODUCTS, root, settings=settings)
+    files = build_manifests(spark, root, PRODUCTS, extract).collect()
+    for m in files:
+        assert m.file_count == planned[m.batch_id].parts and m.row_count == 400
+        assert max(f.rows for f in m.files) <= 2 * planned[m.batch_id].rows_per_file
+    assert planned["wide"].parts > 10 * planned["thin"].parts
+
+
 def test_part_sizing_clamps(spark):
     extract = spark.createDataFrame(ROWS, SCHEMA)
     got = {r.batch_id: r for r in part_sizing(extract, PRODUCTS).collect()}

@@ -1,12 +1,14 @@
 """Whole jobs on the smallest tables: reruns, restarts and what each write keeps."""
 
 import datetime as dt
+import shutil
 import tempfile
 
 from pyspark.sql import functions as F
 
 from sediment.plans import arrival, bronze, daily_run, sinks
 from sediment.plans.silver import silver_refine_orders
+from sediment.sources.bronze import entity_folder
 from sediment.streaming.arrival_stream import arrival_stream
 
 
@@ -109,6 +111,11 @@ def test_catalog_discovery_adds_new_folders(spark, small):
     assert both.where("entity = 'orders'").count() == n1
     assert both.where("entity = 'order_items'").count() > 0
     assert bronze.vanished_partitions(spark, s, "orders", "bronze_t1").count() == 0
+    gone = both.where("entity = 'orders'").first()
+    folder = f"{entity_folder(s, 'orders')}/ingest_date={gone.ingest_date}/batch_id={gone.batch_id}"
+    shutil.rmtree(folder)
+    again = bronze.discover(spark, s, ("orders",), "bronze_t1")
+    assert again.count() == n1 and [r.batch_id for r in again.where("file_count = 0").collect()] == [gone.batch_id]
 
 
 def test_stream_reads_a_folder_of_manifest_parts(spark, small):
