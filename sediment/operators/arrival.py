@@ -59,9 +59,11 @@ def file_checks(manifests: DataFrame, listing: DataFrame) -> DataFrame:
     return joined.select("batch_id", "entity", "pos", "key", "bytes", "rows", "size_bytes", "md5", problem.alias("problem"))
 
 
-def arrival_verdicts(manifests: DataFrame, listing: DataFrame) -> DataFrame:
+def arrival_verdicts(manifests: DataFrame, listing: DataFrame, allow_empty: bool = False) -> DataFrame:
     """One verdict per batch: ``row_count is zero`` first, then the first
-    failing file in manifest order, else ``ok``. The registry plays no part."""
+    failing file in manifest order, else ``ok``. The registry plays no part.
+
+    ``allow_empty`` admits batches of no rows, as of a window without changes."""
     m = latest_manifests(manifests)
     first_problem = (
         file_checks(m, listing)
@@ -70,8 +72,9 @@ def arrival_verdicts(manifests: DataFrame, listing: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("pos", "problem")).alias("_p"))
         .select("batch_id", F.col("_p.problem").alias("problem"))
     )
+    least = 0 if allow_empty else 1
     reason = (
-        F.when(F.col("row_count").isNull() | (F.col("row_count") <= 0), F.lit("row_count is zero"))
+        F.when(F.col("row_count").isNull() | (F.col("row_count") < least), F.lit("row_count is zero"))
         .otherwise(F.coalesce(F.col("problem"), F.lit("ok")))
     )
     return (

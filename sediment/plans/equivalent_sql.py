@@ -225,6 +225,20 @@ WATERMARK_LOOKBACK_SQL = f"""
 SELECT * FROM raw_orders
 WHERE {_ORDER_TS} > TIMESTAMP '2024-02-09 00:00:00' AND {_ORDER_TS} <= TIMESTAMP '2024-02-11 00:00:00'
 """
+# Runs from 2024-02-02 to 2024-03-03; each reads back two days, the first without end.
+INCREMENTAL_CATCHUP_SQL = f"""
+WITH runs AS (
+  SELECT r::DATE AS run_date, r AS ceiling, CASE WHEN r > TIMESTAMP '2024-02-02' THEN r - INTERVAL 1 DAY END AS watermark
+  FROM generate_series(TIMESTAMP '2024-02-02', TIMESTAMP '2024-03-03', INTERVAL 1 DAY) t(r)),
+orders AS (SELECT ingest_date, {_ORDER_TS} AS ts, row_number() OVER () AS id FROM raw_orders),
+pairs AS (SELECT run_date, id, run_date = min(run_date) OVER (PARTITION BY id) AS is_new
+  FROM runs JOIN orders ON ingest_date <= run_date AND ts <= ceiling AND (watermark IS NULL OR ts > watermark - INTERVAL 1 DAY))
+SELECT run_date, watermark, ceiling,
+  (SELECT count(*) FROM pairs p WHERE p.run_date = r.run_date) AS extracted_rows,
+  (SELECT count(*) FROM pairs p WHERE p.run_date = r.run_date AND is_new) AS new_rows,
+  (SELECT count(*) FROM orders o WHERE o.ingest_date = r.run_date AND o.ts <= r.watermark - INTERVAL 1 DAY) AS missed_rows
+FROM runs r
+"""
 CHILD_SCOPE_SQL = f"""
 SELECT * FROM raw_order_items i
 WHERE i.order_item_order_id IN (SELECT order_id FROM ({WATERMARK_FILTER_SQL}) WHERE order_id IS NOT NULL)

@@ -180,6 +180,13 @@ def part_files(spark: SparkSession, folder: str | list[str]) -> DataFrame:
     ).where(~F.regexp_extract("path", r"([^/]*)$", 1).rlike(r"^[_.]"))
 
 
+def stored_parts(spark: SparkSession, root: str, contract: EntityContract, source: str = "mysql") -> DataFrame:
+    """The entity's landed parts as the store lists them: file_key, size_bytes, md5."""
+    return part_files(spark, entity_folder(root, contract.name, source)).select(
+        _key_below(F.col("path"), root).alias("file_key"), F.col("bytes").alias("size_bytes"), F.col("checksum").alias("md5")
+    )
+
+
 def record_counts(spark: SparkSession, folder: str | list[str], n_columns: int) -> DataFrame:
     """CSV records per part file, and how many have the wrong field count.
 
