@@ -73,6 +73,9 @@ class EntityContract:
     # and ranked after the contract columns.
     known_extras: tuple[str, ...] = ()
     event_date_column: str | None = None
+    # How deliveries of the entity are written; landed files are always comma and UTF-8.
+    delimiter: str = ","
+    encoding: str = "UTF-8"
 
     @property
     def column_names(self) -> list[str]:
@@ -262,7 +265,8 @@ def contracts_from_config(config: dict, pii: tuple[str, ...] = DEFAULT_PII) -> d
     """Entity contracts from a parsed configuration mapping.
 
     The mapping holds ``entities: {name: {load_type, columns: [{name, type,
-    primary_key, nullable}], incremental: {watermark_column}}}`` with column
+    primary_key, nullable}], incremental: {watermark_column}, delimiter,
+    encoding}}`` with column
     types ``int``, ``float``, ``timestamp`` or ``string``. An ``int`` key or
     ``*_id`` column is an identifier (BIGINT); other ``int`` columns stay INT.
     """
@@ -286,5 +290,7 @@ def contracts_from_config(config: dict, pii: tuple[str, ...] = DEFAULT_PII) -> d
             load_type=spec.get("load_type", "full_snapshot"),
             incremental_column=incremental if incremental in timestamp_cols else None,
             event_date_column=incremental if incremental in timestamp_cols else None,
+            delimiter=spec.get("delimiter", ","),
+            encoding=spec.get("encoding", "UTF-8"),
         )
     return out

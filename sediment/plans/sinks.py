@@ -8,6 +8,8 @@ the same pass. Reruns change nothing.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ from sediment.session import work_dir
 from sediment.sources import store
 from sediment.sources.tables import manifests, object_listing, read_raw
 
+LOG = logging.getLogger(__name__)
+
 
 def silver_path(root: str, entity: str) -> str:
     return f"{root.rstrip('/')}/silver/{entity}"
@@ -124,11 +128,14 @@ def compact_partitions(spark: SparkSession, path: str, entity: str, dates: list
     table = spark.read.parquet(path)
     if dates:
         table = table.where(F.col("ingest_date").isin([F.lit(d).cast("date") for d in dates]))
-    before = table.groupBy("ingest_date").agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.countDistinct(F.col("_metadata.file_path")).cast("int").alias("files_before"),
+    files = table.groupBy("ingest_date", "_metadata.file_path", "_metadata.file_size").agg(F.count(F.lit(1)).alias("rows"))
+    before = files.groupBy("ingest_date").agg(
+        F.sum("rows").alias("rows"), F.count(F.lit(1)).cast("int").alias("files_before"), F.sum("file_size").alias("bytes"),
     )
-    before = spark.createDataFrame(before.collect(), before.schema)  # fixed before the rewrite
+    found = before.collect()  # one row per partition, fixed before the rewrite
+    for r in found:
+        LOG.info("compacting %s of %s: %d files into about %d", entity, r.ingest_date, r.files_before, -(-r.bytes // target_bytes))
+    before = spark.createDataFrame(found, before.schema)
     rewritten = table.select(*table.columns)
     # Read the whole selection into the shuffle before any file is replaced.
     with store.advisory_size(spark, target_bytes):
@@ -139,7 +146,8 @@ def compact_partitions(spark: SparkSession, path: str, entity: str, dates: list
             .partitionBy("ingest_date")
             .parquet(path)
         )
-    after = store.files_per_partition(spark, path).select("ingest_date", F.col("files").alias("files_after"))
+    after = store.files_per_partition(spark, path).where(F.col("ingest_date").isin([r.ingest_date for r in found]))
+    after = after.select("ingest_date", F.col("files").alias("files_after"))
     return before.join(after, "ingest_date").select(
         F.lit(entity).alias("entity"), "ingest_date", "rows", "files_before", "files_after"
     )

@@ -328,6 +328,23 @@ def scan_delimited(spark: SparkSession, folder: str, contract: EntityContract, w
     return df.na.fill("", subset=names)
 
 
+def delivery_options(contract: EntityContract) -> dict[str, str]:
+    """How the entity's deliveries are written: as landed files are, in the contract's delimiter and encoding."""
+    return {**CSV_READ_OPTIONS, "sep": contract.delimiter, "encoding": contract.encoding}
+
+
+def read_delivery(spark: SparkSession, folder: str, contract: EntityContract) -> DataFrame:
+    """A partner's headerless text files as an extract to land: text columns by
+    the contract, ingest_date and batch_id from the folder names.
+
+    A missing folder is an error. A record with too few or too many fields
+    stops the read instead of shifting values.
+    """
+    schema = ", ".join(f"`{c}` string" for c in contract.column_names) + ", ingest_date date, batch_id string"
+    options = delivery_options(contract) | {"mode": "FAILFAST"}
+    return spark.read.schema(schema).options(**options).csv(folder).na.fill("", subset=contract.column_names)
+
+
 def content_check(spark: SparkSession, root: str, manifests: DataFrame) -> DataFrame:
     """Recount each manifest file's CSV records and sniff their field counts.
 

@@ -2,11 +2,14 @@ import datetime as dt
 import hashlib
 import os
 import tempfile
+from dataclasses import replace
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from sediment.contracts import PRODUCTS, StorageSettings
-from sediment.sources.bronze import build_manifests, entity_folder, land, land_entities, part_sizing, scan_delimited
+from sediment.contracts import CONTRACTS, PRODUCTS, StorageSettings
+from sediment.sources.bronze import build_manifests, entity_folder, land, land_entities, part_sizing, read_delivery, scan_delimited
 
 SCHEMA = ("product_id bigint, product_category_id bigint, product_name string, product_description string, "
           "product_price string, product_image string, ingest_date date, batch_id string")
@@ -106,3 +109,16 @@ def test_line_text_equals_the_writer(spark):
     cmp = df.select(csv_line(["a", "b"]).alias("mine"),
                     F.to_csv(F.struct("a", "b"), CSV_OPTIONS).alias("writer"))
     assert cmp.where("mine <> writer").count() == 0
+
+
+def test_a_delivery_is_read_in_its_own_format(spark, tmp_path):
+    # Made-up partner file: another delimiter and encoding, quoted delimiters and quotes, outer blanks.
+    folder = tmp_path / "ingest_date=2024-02-02" / "batch_id=0042"
+    folder.mkdir(parents=True)
+    text = '1|2|"Tent; ""2|3"" persons"| é, ü |59.98|"two\nlines"\n|2||||\n'
+    (folder / "products.txt").write_bytes(text.encode("latin-1"))
+    feed = replace(CONTRACTS["products"], delimiter="|", encoding="ISO-8859-1")
+    found = [tuple(r) for r in read_delivery(spark, str(tmp_path), feed).orderBy("product_id").collect()]
+    assert found == [("", "2", "", "", "", "", D, "0042"), ("1", "2", 'Tent; "2|3" persons', " é, ü ", "59.98", "two\nlines", D, "0042")]
+    with pytest.raises(AnalysisException):
+        read_delivery(spark, str(tmp_path / "missing"), feed)
