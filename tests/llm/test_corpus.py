@@ -180,3 +180,25 @@ def test_quality_follows_labels_and_sites(spark, small, docs, empty):
     labels = spark.createDataFrame([], "doc_id bigint, quality int")
     assert document_quality.assess(docs, labels, F.col("source"), F.lit(None)).where("quality = 1").count() == len(TEXTS)
     assert document_quality.assess(empty, labels, F.col("source"), F.lit(None)).isEmpty()
+
+
+def test_alike_lines_are_grouped_as_by_brute_force(spark):
+    """Two lines of a group may be linked through a third only, so groups are compared, not links."""
+    rng = random.Random(3)
+    base = [" ".join(rng.choices(VOCABULARY, k=25)) for _ in range(60)]
+    found = sorted({*base, *(f"{line} {word}" for line in base[:40] for word in ("end", "more"))})
+    sets = [{line[i : i + 5] for i in range(len(line))} for line in found]
+    alike = {(a, b) for a in range(len(found)) for b in range(a) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    rows = spark.createDataFrame([(i, line) for i, line in enumerate(found)], "doc_id bigint, text string")
+    lines = fuzzy_lines.lines(rows, "doc_id", "text")
+    keys = {r.key: r.id for r in lines.collect()}
+    links = {tuple(sorted((keys[r.a], keys[r.b]), reverse=True)) for r in fuzzy_lines.alike(lines).collect()}
+
+    def groups(pairs):
+        root = list(range(len(found)))
+        for _ in found:
+            for a, b in pairs:
+                root[a] = root[b] = min(root[a], root[b])
+        return root
+
+    assert len(alike) >= 120 and links <= alike and groups(links) == groups(alike)
