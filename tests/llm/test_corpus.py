@@ -202,3 +202,14 @@ def test_alike_lines_are_grouped_as_by_brute_force(spark):
         return root
 
     assert len(alike) >= 120 and links <= alike and groups(links) == groups(alike)
+
+
+def test_short_alike_lines_are_linked(spark):
+    """Made-up lines of nine shingles, eight of them shared with one other line: likeness 0.8."""
+    rng = random.Random(11)
+    ends = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(2000)]
+    rows = spark.createDataFrame([(i, f"{first}{end}") for i, end in enumerate(ends) for first in "01"], "doc_id bigint, text string")
+    lines = fuzzy_lines.lines(rows, "doc_id", "text")
+    keys = {r.key: r.id for r in lines.collect()}
+    linked = {keys[r.a] for r in fuzzy_lines.alike(lines).collect() if keys[r.a] == keys[r.b]}
+    assert len(linked) >= 0.97 * len(ends)
