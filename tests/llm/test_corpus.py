@@ -182,11 +182,8 @@ def test_quality_follows_labels_and_sites(spark, small, docs, empty):
     assert document_quality.assess(empty, labels, F.col("source"), F.lit(None)).isEmpty()
 
 
-def test_alike_lines_are_grouped_as_by_brute_force(spark):
+def check_line_groups(spark, found, least_links):
     """Two lines of a group may be linked through a third only, so groups are compared, not links."""
-    rng = random.Random(3)
-    base = [" ".join(rng.choices(VOCABULARY, k=25)) for _ in range(60)]
-    found = sorted({*base, *(f"{line} {word}" for line in base[:40] for word in ("end", "more"))})
     sets = [{line[i : i + 5] for i in range(len(line))} for line in found]
     alike = {(a, b) for a in range(len(found)) for b in range(a) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
     rows = spark.createDataFrame([(i, line) for i, line in enumerate(found)], "doc_id bigint, text string")
@@ -201,7 +198,21 @@ def test_alike_lines_are_grouped_as_by_brute_force(spark):
                 root[a] = root[b] = min(root[a], root[b])
         return root
 
-    assert len(alike) >= 120 and links <= alike and groups(links) == groups(alike)
+    assert len(alike) >= least_links and links <= alike and groups(links) == groups(alike)
+
+
+def test_alike_lines_are_grouped_as_by_brute_force(spark):
+    rng = random.Random(3)
+    base = [" ".join(rng.choices(VOCABULARY, k=25)) for _ in range(60)]
+    check_line_groups(spark, sorted({*base, *(f"{line} {word}" for line in base[:40] for word in ("end", "more"))}), 120)
+
+
+def test_alike_lines_are_found_among_many_of_one_template(spark):
+    """All lines share most of a made-up template, but only two at a time are alike."""
+    rng = random.Random(5)
+    template = " ".join(rng.choices(VOCABULARY, k=24))
+    base = [f"{template} {' '.join(rng.choices(VOCABULARY, k=5))}" for _ in range(300)]
+    check_line_groups(spark, sorted({*base, *(f"{line} end" for line in base)}), 300)
 
 
 def test_short_alike_lines_are_linked(spark):
