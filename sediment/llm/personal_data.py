@@ -32,7 +32,7 @@ EXACT = {
 LOOSE = [
     ("email", r"[A-Za-z0-9._%+-]{1,64}\x20?[\[(]at[\])]\x20?[A-Za-z0-9-]{1,63}\x20?(?:\.|[\[(]dot[\])])\x20?[A-Za-z]{2,24}"),
     ("phone", r"(?<![0-9+.(])(?<!\+[0-9]{1,3}[\x20-])\(?[0-9]{3}\)?[\x20.-]\x20?[0-9]{3}[\x20.-][0-9]{4}(?![0-9])"),
-    ("secret", r"(?i)\b(?:token|secret|password|passwd|api[_-]?key)\b\x20?[=:]\x20?[\"']?[A-Za-z0-9_+/-]{12,256}"),
+    ("secret", r"(?i)\b(?:token|secret|password|passwd|api[_-]?key)\b\x20?[=:]\x20?[\"']?[A-Za-z0-9_+/-]{12,}+"),
 ]
 KINDS = [*EXACT, "secret"]
 OCTET = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
@@ -45,7 +45,7 @@ GAZETTEER = {
     "ip": r"^0*(?:[1-9]|[1-9][0-9]|1(?:[013-9][0-9]|2[0-689])|2(?:[01][0-9]|2[0-3]))\.",
     "card": r"^(?:3[0-9]|4|5[1-5]|2[2-7]|6)",
     "phone": r"^(?:\+(?:1|3[0-9]|4[0-9]|5[0-9]|6[0-6]|7|8[1246]|9[0-58])|\(?[2-9])",
-    "secret": r"(?=.*[0-9])(?=.*[A-Za-z]).{16}",
+    "secret": r"^(?=.*[0-9])(?=.*[A-Za-z]).{16}",
 }
 LABELERS = ("form", "gazetteer", "context")
 AROUND = 32

@@ -143,6 +143,15 @@ def test_personal_data(spark, empty):
     assert personal_data.personal_data(empty).isEmpty()
 
 
+def test_long_secrets_are_covered_to_their_end(spark):
+    # Made up for the test: no such key exists, and the run of one letter is no secret.
+    value = "aB3dE6gH9k" * 70
+    text = f"login with api_key={value} here"
+    rows = spark.createDataFrame([(1, text), (2, "token=" + "a" * 300_000)], "doc_id bigint, text string")
+    found = {r.id: r.spans for r in personal_data.personal_data(rows).collect()}
+    assert [(s.kind, text[s.start : s.end]) for s in found[1]] == [("secret", f"api_key={value}")]
+
+
 def test_alike_lines_keep_the_first(spark, empty):
     line = "the quick brown fox jumps over the lazy dog near the old river bank"
     rows = [(5, f"{line}\nother\n\n{line}", "", "", 0), (2, f"{line}!\nshort", "", "", 0), (9, None, "", "", 0), (7, "other\nother words", "", "", 0)]
