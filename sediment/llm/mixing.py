@@ -158,18 +158,19 @@ def mark_draws(
 
 def mix_sources(docs: DataFrame, text_col: str = "text", seed: int = 0, **settings) -> DataFrame:
     """The mix: columns of ``docs`` (repeated documents as repeated rows), ``shard``
-    and ``position``, the random order within the shard. A document taken in part
-    keeps its first words."""
+    and ``position``, the random order within the shard. Each shard lies in one
+    partition, in that order. A document taken in part keeps its first words."""
     drawn = mark_draws(docs, text_col=text_col, seed=seed, **settings)
     drawn = drawn.select("row", "size", F.explode("draws").alias("draw"))
     text = F.when(F.col("draw.words") == F.col("size"), F.col(f"row.{text_col}")).otherwise(
         F.array_join(F.slice(F.regexp_extract_all(f"row.{text_col}", F.lit(WORD), F.lit(0)), F.lit(1), F.col("draw.words").cast("int")), " ")
     )
-    return drawn.select(
+    mixed = drawn.select(
         *[text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns if c not in ("shard", "position")],
         F.col("draw.shard").alias("shard"),
         F.xxhash64(F.lit(seed), "draw.copy", "row").alias("position"),
     )
+    return mixed.repartition("shard").sortWithinPartitions("shard", "position")
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:

@@ -128,6 +128,8 @@ def test_mix_meets_its_targets(docs, empty):
     mixed = mixing.mix_sources(docs).collect()
     assert sum(len(words(r.text)) for r in mixed) == sum(taken for _, taken in by_source.values())
     assert sorted(map(tuple, mixed), key=str) == sorted(map(tuple, mixing.mix_sources(docs).collect()), key=str)
+    places = [(r.part, r.shard, r.position) for r in mixing.mix_sources(docs).withColumn("part", F.spark_partition_id()).collect()]
+    assert places == sorted(places) and len({p[:2] for p in places}) == len({p[1] for p in places}) > 1
     assert mixing.mix_sources(empty).isEmpty()
     assert mixing.share_out([10, 100, 100], [3, 1, 1]) == [30, 90, 90]
 
