@@ -9,7 +9,7 @@ with the word behind them, which gives phrases of three words.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +28,8 @@ MOST_NUMBERED = 1 << 18
 # Side of a tile, and the occurrences from which it is counted in place.
 TILE = 1 << 8
 CROWDED = 1 << 12
-# Words of text that are counted together.
-BATCH_WORDS = 1 << 22
+# Words of text, and distinct words, that a task holds at once.
+BATCH_WORDS = 1 << 20
 
 # 0xFF, which no UTF-8 text holds, stands for the characters that end a piece.
 BREAK = b"\xff"
@@ -43,29 +43,25 @@ def words(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(CUT).replace(BREAK, b" \xff ").split() + [BREAK]
 
 
-def by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
-    """(lang, words) of batches of (lang, text), a bounded number of words at a time."""
-    held, size = defaultdict(list), 0
-    for batch in batches:
-        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            found = words(text.as_py())
-            held[lang] += found
-            size += len(found)
-            if size >= BATCH_WORDS:
-                yield from held.items()
-                held, size = defaultdict(list), 0
-    yield from held.items()
-
-
-def word_counts(texts: DataFrame) -> DataFrame:
-    """(lang, phrase, found) of every word."""
+def text_counts(texts: DataFrame, parts: Callable[[str, list[bytes]], Iterable[bytes]]) -> DataFrame:
+    """(lang, phrase, found): how often each of the ``parts`` of the texts' words occurs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, found in by_language(batches):
-            counts = Counter(found)
-            del counts[BREAK]
-            columns = [pa.array([lang] * len(counts), pa.string()), pa.array(list(counts), pa.binary()).cast(pa.string()), pa.array(list(counts.values()), pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "found"])
+        counts: dict[str, Counter] = defaultdict(Counter)
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            for lang, found in counts.items():
+                phrases = pa.array(list(found), pa.binary()).cast(pa.string())
+                columns = [pa.array([lang] * len(found), pa.string()), phrases, pa.array(list(found.values()), pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "found"])
+            counts.clear()
+
+        for batch in batches:
+            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                counts[lang].update(parts(lang, words(text.as_py())))
+                if len(counts[lang]) >= BATCH_WORDS:
+                    yield from counted()
+        yield from counted()
 
     counts = texts.mapInArrow(run, "lang string, phrase string, found bigint")
     return counts.groupBy("lang", "phrase").agg(F.sum("found").alias("found"))
@@ -94,101 +90,126 @@ def tiled_counts(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 class Numbers:
-    """The most frequent words and pairs of each language, numbered by falling frequency.
+    """The most frequent phrases of one length, numbered by falling frequency in each language.
 
     ``complete`` says whether all frequent ones are among them, so that others need no count.
     """
 
     def __init__(self, frequent: DataFrame, most: int):
-        """``frequent`` holds (lang, phrase, found) of one length of phrase."""
+        """``frequent`` holds (lang, phrase, found)."""
         top = frequent.orderBy(F.desc("found"), "lang", "phrase").limit(most + 1).select("lang", "phrase").collect()
         self.complete = len(top) <= most
-        self.phrases: dict[str, list[str]] = defaultdict(list)
+        self.phrases: dict[str, list[bytes]] = defaultdict(list)
         for lang, phrase in top[:most]:
-            self.phrases[lang].append(phrase)
+            self.phrases[lang].append(phrase.encode())
 
-    def table(self, lang: str) -> dict[bytes, int]:
-        return {phrase.encode(): i for i, phrase in enumerate(self.phrases.get(lang, ()))}
 
+class Reader:
+    """Numbers of the phrases that follow each other in a text.
 
-class NumberedText:
-    """Numbers of the words of one language's text, and of the pairs that start at each."""
+    A number is -1 for a phrase without one and -2 where a piece ends.
+    """
 
-    def __init__(self, singles: Numbers, pairs: Numbers | None):
-        self.singles, self.pairs, self.tables = singles, pairs, {}
+    def __init__(self, singles: Numbers, pairs: Numbers | None = None):
+        self.firsts, self.lasts, self.langs = pairs or singles, singles, sorted(singles.phrases)
+        self.complete = singles.complete and self.firsts.complete
+        self.size = 3 if pairs else 2
+        self.tables: dict[str, tuple] = {}
 
-    def known(self, lang: str) -> tuple[dict[bytes, int], np.ndarray, np.ndarray]:
-        """The word table, and the sorted codes of numbered pairs with their numbers."""
+    def table(self, lang: str) -> tuple[dict[bytes, int], np.ndarray, np.ndarray]:
+        """The numbers of words, and the sorted codes of numbered pairs with their numbers."""
         if lang not in self.tables:
-            table = self.singles.table(lang) | {BREAK: -2}
-            codes = []
-            for pair in self.pairs.phrases.get(lang, ()) if self.pairs else ():
-                a, b = pair.encode().split(b" ")
-                codes.append(table[a] * MOST_NUMBERED + table[b] if a in table and b in table else -1)
-            codes = np.array(codes, np.int64)
+            numbers = {word: i for i, word in enumerate(self.lasts.phrases.get(lang, ()))} | {BREAK: -2}
+            codes = np.empty(0, np.int64)
+            if self.size == 3:
+                pairs = [pair.split(b" ") for pair in self.firsts.phrases.get(lang, ())]
+                # A pair with a word that has no number is counted by its text.
+                codes = np.array([numbers[a] * MOST_NUMBERED + numbers[b] if a in numbers and b in numbers else -1 for a, b in pairs], np.int64)
             order = np.argsort(codes, kind="stable")
-            self.tables[lang] = table, codes[order], order
+            self.tables[lang] = numbers, codes[order], order
         return self.tables[lang]
 
-    def read(self, lang: str, found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers of the phrase before each word and of the word: -1 without a number, -2 across a break."""
-        table, codes, order = self.known(lang)
-        word = np.fromiter((table.get(w, -1) for w in found), np.int64, len(found))
-        if self.pairs is None:
-            return word[:-1], word[1:]
-        a, b = word[:-2], word[1:-1]
+    def words(self, lang: str, found: list[bytes]) -> np.ndarray:
+        numbers = self.table(lang)[0]
+        return np.fromiter((numbers.get(w, -1) for w in found), np.int64, len(found))
+
+    def pairs(self, lang: str, word: np.ndarray) -> np.ndarray:
+        """Number of the pair that starts at each word but the last."""
+        _, codes, order = self.table(lang)
+        a, b = word[:-1], word[1:]
         code = np.where((a >= 0) & (b >= 0), a * MOST_NUMBERED + b, -3)
         at = np.searchsorted(codes, code)
-        hit = np.append(codes, -4)[at] == code
-        pair = np.where(hit, np.append(order, -1)[at], -1)
-        return np.where((a == -2) | (b == -2), -2, pair), word[2:]
+        known = np.append(codes, -4)[at] == code
+        return np.where((a == -2) | (b == -2), -2, np.where(known, np.append(order, -1)[at], -1))
+
+    def neighbours(self, lang: str, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Numbers of a phrase's first part and last word, and the lesser number of all its parts."""
+        if self.size == 2:
+            return word[:-1], word[1:], np.minimum(word[:-1], word[1:])
+        pair = self.pairs(lang, word)
+        return pair[:-1], word[2:], np.minimum(np.minimum(pair[:-1], pair[1:]), word[2:])
+
+    def unnumbered(self, lang: str, found: list[bytes]) -> Iterator[bytes]:
+        """The phrases that have no number for one of their parts."""
+        least = self.neighbours(lang, self.words(lang, found))[2]
+        return (b" ".join(found[i : i + self.size]) for i in np.flatnonzero(least == -1))
+
+    def phrase(self, key: int) -> tuple[str, bytes]:
+        key, last = divmod(key, MOST_NUMBERED)
+        lang, first = divmod(key, MOST_NUMBERED)
+        lang = self.langs[lang]
+        return lang, self.firsts.phrases[lang][first] + b" " + self.lasts.phrases[lang][last]
 
 
 def longer_counts(texts: DataFrame, singles: Numbers, pairs: Numbers | None = None) -> DataFrame:
-    """(lang, phrase, found) of pairs of words or, with ``pairs``, of three words in a row.
+    """(lang, phrase, found) of frequent pairs of words or, with ``pairs``, of three words in a row.
 
-    A phrase is left out only if a part of it is known to be infrequent.
+    A phrase is left out only if it or a part of it is infrequent.
     """
-    size = 3 if pairs else 2
-    firsts = pairs or singles
-    complete = firsts.complete and singles.complete
-    shared = texts.sparkSession.sparkContext.broadcast(NumberedText(singles, pairs))  # at most MOST_NUMBERED phrases each
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, found in by_language(batches):
-            left, right = shared.value.read(lang, found)
-            both = (left >= 0) & (right >= 0)
-            columns = [*tiled_counts(left[both], right[both])]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(columns[0]), pa.string()), *map(pa.array, columns[:2]), pa.nulls(len(columns[0]), pa.string()), pa.array(columns[2])],
-                ["lang", "a", "b", "rest", "found"],
-            )
-            if not complete:
-                others = Counter(b" ".join(found[i : i + size]) for i in np.flatnonzero(~both & (left > -2) & (right > -2)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(others), pa.string()), *[pa.array([-1] * len(others), pa.int64())] * 2,
-                     pa.array(list(others), pa.binary()).cast(pa.string()), pa.array(list(others.values()), pa.int64())],
-                    ["lang", "a", "b", "rest", "found"],
-                )
-
-    counts = texts.mapInArrow(run, "lang string, a bigint, b bigint, rest string, found bigint")
-    counts = counts.groupBy("lang", "a", "b", "rest").agg(F.sum("found").alias("found")).where(F.col("found") >= LEAST_FOUND)
-    phrase = F.coalesce("rest", F.concat_ws(" ", "first", "second"))
-    return counts.join(F.broadcast(names(texts, firsts, "a", "first")), ["lang", "a"], "left").join(
-        F.broadcast(names(texts, singles, "b", "second")), ["lang", "b"], "left"
-    ).select("lang", phrase.alias("phrase"), "found")
-
-
-def names(texts: DataFrame, numbers: Numbers, number: str, name: str) -> DataFrame:
-    rows = [(lang, i, phrase) for lang, phrases in numbers.phrases.items() for i, phrase in enumerate(phrases)]
-    columns = pa.table({"lang": pa.array([r[0] for r in rows], pa.string()), number: pa.array([r[1] for r in rows], pa.int64()), name: pa.array([r[2] for r in rows], pa.string())})
-    return texts.sparkSession.createDataFrame(columns)
+    reader = Reader(singles, pairs)
+    shared = texts.sparkSession.sparkContext.broadcast(reader)  # at most MOST_NUMBERED phrases of each length
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = shared.value
+        places = {lang: i for i, lang in enumerate(reader.langs)}
+
+        def counted(held: dict[str, list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+            for lang, parts in held.items():
+                first, last, least = reader.neighbours(lang, np.concatenate(parts))
+                first, last, found = tiled_counts(first[least >= 0], last[least >= 0])
+                key = (places[lang] * MOST_NUMBERED + first) * MOST_NUMBERED + last
+                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(found)], ["key", "found"])
+
+        held, size = defaultdict(list), 0
+        for batch in batches:
+            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                if lang in places:
+                    held[lang].append(reader.words(lang, words(text.as_py())))
+                    size += len(held[lang][-1])
+                if size >= BATCH_WORDS:
+                    yield from counted(held)
+                    held, size = defaultdict(list), 0
+        yield from counted(held)
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [shared.value.phrase(key) for key in batch.column(0).to_pylist()]
+            columns = [pa.array([lang for lang, _ in found], pa.string()), pa.array([p for _, p in found], pa.binary()).cast(pa.string())]
+            yield pa.RecordBatch.from_arrays([*columns, batch.column(1)], ["lang", "phrase", "found"])
+
+    # Counted per task already, so rows are dealt out before Spark adds them up.
+    counts = texts.mapInArrow(count, "key bigint, found bigint").repartition("key").groupBy("key").agg(F.sum("found").alias("found"))
+    frequent = counts.where(F.col("found") >= LEAST_FOUND).mapInArrow(name, "lang string, phrase string, found bigint")
+    if reader.complete:
+        return frequent
+    others = text_counts(texts, lambda lang, found: shared.value.unnumbered(lang, found))
+    return frequent.union(others.where(F.col("found") >= LEAST_FOUND))
 
 
 def frequent_phrases(texts: DataFrame, most_numbered: int = MOST_NUMBERED) -> tuple[DataFrame, DataFrame]:
     """(lang, phrase, found, size) of all phrases of up to three words found LEAST_FOUND
     times, and (lang, n), the number of words."""
-    counts = stored(word_counts(texts), "words")
+    counts = stored(text_counts(texts, lambda _, found: (w for w in found if w != BREAK)), "words")
     single = counts.where(F.col("found") >= LEAST_FOUND)
     singles = Numbers(single, most_numbered)
     double = stored(longer_counts(texts, singles), "pairs")
