@@ -200,7 +200,7 @@ def check_line_groups(spark, found, least_links):
     rows = spark.createDataFrame([(i, line) for i, line in enumerate(found)], "doc_id bigint, text string")
     lines = fuzzy_lines.lines(rows, "doc_id", "text")
     keys = {r.key: r.id for r in lines.collect()}
-    links = {tuple(sorted((keys[r.a], keys[r.b]), reverse=True)) for r in fuzzy_lines.alike(lines).collect()}
+    links = {tuple(sorted((keys[r.a], keys[r.b]), reverse=True)) for r in fuzzy_lines.alike(lines.select("key", "line").distinct()).collect()}
 
     def groups(pairs):
         root = list(range(len(found)))
@@ -233,5 +233,5 @@ def test_short_alike_lines_are_linked(spark):
     rows = spark.createDataFrame([(i, f"{first}{end}") for i, end in enumerate(ends) for first in "01"], "doc_id bigint, text string")
     lines = fuzzy_lines.lines(rows, "doc_id", "text")
     keys = {r.key: r.id for r in lines.collect()}
-    linked = {keys[r.a] for r in fuzzy_lines.alike(lines).collect() if keys[r.a] == keys[r.b]}
+    linked = {keys[r.a] for r in fuzzy_lines.alike(lines.select("key", "line").distinct()).collect() if keys[r.a] == keys[r.b]}
     assert len(linked) >= 0.97 * len(ends)
