@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,10 +27,14 @@ ABSORBED = 50
 UNKNOWN = "und"
 # Words and pairs that are counted by number; those beyond are counted by their text.
 MOST_NUMBERED = 1 << 18
+# Languages with numbered words: a key holds the language's number and those of three words.
+MOST_LANGUAGES = 1 << 9
+# Cells of a filter that tells which other words and pairs are frequent.
+FILTER_CELLS = 1 << 22
 # Side of a tile, and the occurrences from which it is counted in place.
 TILE = 1 << 8
 CROWDED = 1 << 12
-# Words of text, and distinct words, that a task holds at once.
+# Words of text that a task holds at once, and four times its distinct phrases of a language.
 BATCH_WORDS = 1 << 20
 
 # 0xFF, which no UTF-8 text holds, stands for the characters that end a piece.
@@ -59,7 +65,7 @@ def text_counts(texts: DataFrame, parts: Callable[[str, list[bytes]], Iterable[b
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 counts[lang].update(parts(lang, words(text.as_py())))
-                if len(counts[lang]) >= BATCH_WORDS:
+                if len(counts[lang]) >= BATCH_WORDS // 4:
                     yield from counted()
         yield from counted()
 
@@ -89,132 +95,161 @@ def tiled_counts(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nd
     return tile // columns * TILE + cell // TILE, tile % columns * TILE + cell % TILE, count
 
 
-class Numbers:
-    """The most frequent phrases of one length, numbered by falling frequency in each language.
+def filter_bits(phrases: DataFrame) -> np.ndarray:
+    """Which of FILTER_CELLS cells hold one of the ``phrases`` (lang, phrase)."""
+    cell = F.crc32(F.concat_ws(" ", "lang", "phrase").cast("binary")) % FILTER_CELLS
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (cell % 32).cast("int"))
+    bits = phrases.groupBy((cell / 32).cast("int").alias("at")).agg(F.bit_or(bit).alias("bits"))
+    held = np.zeros(FILTER_CELLS // 32, "<u4")
+    for at, found in bits.toLocalIterator():  # at most one row per 32 cells
+        held[at] = found
+    return np.unpackbits(held.view(np.uint8), bitorder="little").astype(bool)
 
-    ``complete`` says whether all frequent ones are among them, so that others need no count.
-    """
-
-    def __init__(self, frequent: DataFrame, most: int):
-        """``frequent`` holds (lang, phrase, found)."""
-        top = frequent.orderBy(F.desc("found"), "lang", "phrase").limit(most + 1).select("lang", "phrase").collect()
-        self.complete = len(top) <= most
-        self.phrases: dict[str, list[bytes]] = defaultdict(list)
-        for lang, phrase in top[:most]:
-            self.phrases[lang].append(phrase.encode())
 
+class Words:
+    """The most frequent words, numbered by falling frequency in each language.
 
-class Reader:
-    """Numbers of the phrases that follow each other in a text.
-
-    A number is -1 for a phrase without one and -2 where a piece ends.
+    A word is -3 if it is frequent without having a number, -1 if it is not
+    frequent and -2 for the end of a piece. Of the words that are -3 a few may not be frequent.
     """
 
-    def __init__(self, singles: Numbers, pairs: Numbers | None = None):
-        self.firsts, self.lasts, self.langs = pairs or singles, singles, sorted(singles.phrases)
-        self.complete = singles.complete and self.firsts.complete
-        self.size = 3 if pairs else 2
-        self.tables: dict[str, tuple] = {}
-
-    def table(self, lang: str) -> tuple[dict[bytes, int], np.ndarray, np.ndarray]:
-        """The numbers of words, and the sorted codes of numbered pairs with their numbers."""
+    def __init__(self, frequent: DataFrame, most: int):
+        """``frequent`` holds (lang, phrase, found)."""
+        top = frequent.orderBy(F.desc("found"), "lang", "phrase").limit(most).select("lang", "phrase").collect()
+        self.words: dict[str, list[bytes]] = defaultdict(list)
+        for lang, word in top:
+            if lang in self.words or len(self.words) < MOST_LANGUAGES:
+                self.words[lang].append(word.encode())
+        self.langs = sorted(self.words)
+        self.frequent = filter_bits(frequent)
+        self.tables: dict[str, dict[bytes, int]] = {}
+
+    def read(self, lang: str, found: list[bytes]) -> np.ndarray:
         if lang not in self.tables:
-            numbers = {word: i for i, word in enumerate(self.lasts.phrases.get(lang, ()))} | {BREAK: -2}
-            codes = np.empty(0, np.int64)
-            if self.size == 3:
-                pairs = [pair.split(b" ") for pair in self.firsts.phrases.get(lang, ())]
-                # A pair with a word that has no number is counted by its text.
-                codes = np.array([numbers[a] * MOST_NUMBERED + numbers[b] if a in numbers and b in numbers else -1 for a, b in pairs], np.int64)
-            order = np.argsort(codes, kind="stable")
-            self.tables[lang] = numbers, codes[order], order
-        return self.tables[lang]
-
-    def words(self, lang: str, found: list[bytes]) -> np.ndarray:
-        numbers = self.table(lang)[0]
-        return np.fromiter((numbers.get(w, -1) for w in found), np.int64, len(found))
-
-    def pairs(self, lang: str, word: np.ndarray) -> np.ndarray:
-        """Number of the pair that starts at each word but the last."""
-        _, codes, order = self.table(lang)
-        a, b = word[:-1], word[1:]
-        code = np.where((a >= 0) & (b >= 0), a * MOST_NUMBERED + b, -3)
-        at = np.searchsorted(codes, code)
-        known = np.append(codes, -4)[at] == code
-        return np.where((a == -2) | (b == -2), -2, np.where(known, np.append(order, -1)[at], -1))
-
-    def neighbours(self, lang: str, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Numbers of a phrase's first part and last word, and the lesser number of all its parts."""
-        if self.size == 2:
-            return word[:-1], word[1:], np.minimum(word[:-1], word[1:])
-        pair = self.pairs(lang, word)
-        return pair[:-1], word[2:], np.minimum(np.minimum(pair[:-1], pair[1:]), word[2:])
-
-    def unnumbered(self, lang: str, found: list[bytes]) -> Iterator[bytes]:
-        """The phrases that have no number for one of their parts."""
-        least = self.neighbours(lang, self.words(lang, found))[2]
-        return (b" ".join(found[i : i + self.size]) for i in np.flatnonzero(least == -1))
-
-    def phrase(self, key: int) -> tuple[str, bytes]:
-        key, last = divmod(key, MOST_NUMBERED)
-        lang, first = divmod(key, MOST_NUMBERED)
-        lang = self.langs[lang]
-        return lang, self.firsts.phrases[lang][first] + b" " + self.lasts.phrases[lang][last]
-
-
-def longer_counts(texts: DataFrame, singles: Numbers, pairs: Numbers | None = None) -> DataFrame:
-    """(lang, phrase, found) of frequent pairs of words or, with ``pairs``, of three words in a row.
-
-    A phrase is left out only if it or a part of it is infrequent.
-    """
-    reader = Reader(singles, pairs)
-    shared = texts.sparkSession.sparkContext.broadcast(reader)  # at most MOST_NUMBERED phrases of each length
+            self.tables[lang] = {word: i for i, word in enumerate(self.words.get(lang, ()))} | {BREAK: -2}
+        numbers, start = self.tables[lang], crc32(lang.encode() + b" ")
+        known = np.fromiter((numbers.get(w, -1) for w in found), np.int64, len(found))
+        for i in np.flatnonzero(known == -1):
+            if self.frequent[crc32(found[i], start) % FILTER_CELLS]:
+                known[i] = -3
+        return known
+
+    def key(self, lang: str, parts: list[np.ndarray]) -> np.ndarray:
+        """Phrases of numbered words of a language as whole numbers."""
+        key = np.int64(self.langs.index(lang))
+        for part in parts:
+            key = key * MOST_NUMBERED + part
+        return key
+
+    def phrase(self, key: int, size: int) -> tuple[str, bytes]:
+        found = []
+        for _ in range(size):
+            key, word = divmod(key, MOST_NUMBERED)
+            found.append(word)
+        lang = self.langs[key]
+        return lang, b" ".join(self.words[lang][i] for i in reversed(found))
+
+
+class Pairs:
+    """The most frequent pairs of numbered words, numbered in turn by falling frequency."""
+
+    def __init__(self, numbered: DataFrame, frequent: DataFrame, most: int):
+        """``numbered`` holds (key, found) and ``frequent`` all pairs as (lang, phrase)."""
+        top = numbered.orderBy(F.desc("found"), "key").limit(most).select("key").toArrow().column(0).to_numpy()
+        self.keys, self.order = np.sort(top), np.argsort(top, kind="stable")
+        self.by_number = top
+        self.frequent = filter_bits(frequent)
+
+    def read(self, key: np.ndarray) -> np.ndarray:
+        """Number of each key, or -1."""
+        at = np.searchsorted(self.keys, key)
+        return np.where(np.append(self.keys, -1)[at] == key, np.append(self.order, -1)[at], -1)
+
+
+def numbered_counts(texts: DataFrame, words_of: Broadcast, pairs_of: Broadcast | None = None) -> DataFrame:
+    """(key, found) of frequent phrases whose parts all have numbers: pairs of words, or a pair and the word behind it."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = shared.value
-        places = {lang: i for i, lang in enumerate(reader.langs)}
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, pairs = words_of.value, pairs_of and pairs_of.value
 
         def counted(held: dict[str, list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
             for lang, parts in held.items():
-                first, last, least = reader.neighbours(lang, np.concatenate(parts))
-                first, last, found = tiled_counts(first[least >= 0], last[least >= 0])
-                key = (places[lang] * MOST_NUMBERED + first) * MOST_NUMBERED + last
-                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(found)], ["key", "found"])
+                word = np.concatenate(parts)
+                first, last = word[:-1], word[1:]
+                both = (first >= 0) & (last >= 0)
+                if pairs:
+                    pair = np.where(both, pairs.read(numbers.key(lang, [first, last])), -1)
+                    first, last, both = pair[:-1], word[2:], (pair[:-1] >= 0) & (pair[1:] >= 0)
+                first, last, found = tiled_counts(first[both], last[both])
+                key = pairs.by_number[first] * MOST_NUMBERED + last if pairs else numbers.key(lang, [first, last])
+                yield pa.RecordBatch.from_arrays([pa.array(key, pa.int64()), pa.array(found, pa.int64())], ["key", "found"])
 
         held, size = defaultdict(list), 0
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if lang in places:
-                    held[lang].append(reader.words(lang, words(text.as_py())))
+                if lang in numbers.words:
+                    held[lang].append(numbers.read(lang, words(text.as_py())))
                     size += len(held[lang][-1])
                 if size >= BATCH_WORDS:
                     yield from counted(held)
                     held, size = defaultdict(list), 0
         yield from counted(held)
 
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Counted per task already, so rows are dealt out before Spark adds them up.
+    counts = texts.mapInArrow(run, "key bigint, found bigint").repartition("key").groupBy("key").agg(F.sum("found").alias("found"))
+    return counts.where(F.col("found") >= LEAST_FOUND)
+
+
+def named(numbered: DataFrame, words_of: Broadcast, size: int) -> DataFrame:
+    """(lang, phrase, found) of phrases given by their key."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shared.value.phrase(key) for key in batch.column(0).to_pylist()]
+            found = [words_of.value.phrase(key, size) for key in batch.column(0).to_pylist()]
             columns = [pa.array([lang for lang, _ in found], pa.string()), pa.array([p for _, p in found], pa.binary()).cast(pa.string())]
             yield pa.RecordBatch.from_arrays([*columns, batch.column(1)], ["lang", "phrase", "found"])
 
-    # Counted per task already, so rows are dealt out before Spark adds them up.
-    counts = texts.mapInArrow(count, "key bigint, found bigint").repartition("key").groupBy("key").agg(F.sum("found").alias("found"))
-    frequent = counts.where(F.col("found") >= LEAST_FOUND).mapInArrow(name, "lang string, phrase string, found bigint")
-    if reader.complete:
-        return frequent
-    others = text_counts(texts, lambda lang, found: shared.value.unnumbered(lang, found))
-    return frequent.union(others.where(F.col("found") >= LEAST_FOUND))
+    return numbered.mapInArrow(run, "lang string, phrase string, found bigint")
+
+
+def other_counts(texts: DataFrame, words_of: Broadcast, pairs_of: Broadcast | None = None) -> DataFrame:
+    """(lang, phrase, found) of the frequent phrases that ``numbered_counts`` leaves out."""
+
+    def others(lang: str, found: list[bytes]) -> Iterator[bytes]:
+        word = words_of.value.read(lang, found)
+        wanted = ((word >= 0) | (word == -3)) if len(word) else np.empty(0, bool)
+        both = wanted[:-1] & wanted[1:]
+        numbered = (word[:-1] >= 0) & (word[1:] >= 0)
+        if not pairs_of:
+            return (b" ".join(found[i : i + 2]) for i in np.flatnonzero(both & ~numbered))
+        pairs, start = pairs_of.value, crc32(lang.encode() + b" ")
+        known = np.zeros(len(both), bool)
+        if numbered.any():
+            known[numbered] = pairs.read(words_of.value.key(lang, [word[:-1][numbered], word[1:][numbered]])) >= 0
+        open_ = both & ~known
+        for i in np.flatnonzero(open_):
+            open_[i] = pairs.frequent[crc32(b" ".join(found[i : i + 2]), start) % FILTER_CELLS]
+        either = (known[:-1] | open_[:-1]) & (known[1:] | open_[1:]) & ~(known[:-1] & known[1:])
+        return (b" ".join(found[i : i + 3]) for i in np.flatnonzero(either))
+
+    return text_counts(texts, others).where(F.col("found") >= LEAST_FOUND)
 
 
 def frequent_phrases(texts: DataFrame, most_numbered: int = MOST_NUMBERED) -> tuple[DataFrame, DataFrame]:
     """(lang, phrase, found, size) of all phrases of up to three words found LEAST_FOUND
-    times, and (lang, n), the number of words."""
+    times, and (lang, n), the number of words.
+
+    A phrase is left out only if it or a part of it is infrequent.
+    """
+    share = texts.sparkSession.sparkContext.broadcast  # at most MOST_NUMBERED phrases of each length and a filter
     counts = stored(text_counts(texts, lambda _, found: (w for w in found if w != BREAK)), "words")
     single = counts.where(F.col("found") >= LEAST_FOUND)
-    singles = Numbers(single, most_numbered)
-    double = stored(longer_counts(texts, singles), "pairs")
-    triple = stored(longer_counts(texts, singles, Numbers(double, most_numbered)), "triples")
-    sized = [part.withColumn("size", F.lit(i)) for i, part in enumerate((single, double, triple), 1)]
+    numbers = share(Words(single, most_numbered))
+    keys = stored(numbered_counts(texts, numbers), "pair-keys")
+    double = stored(named(keys, numbers, 2).union(other_counts(texts, numbers)), "pairs")
+    pairs = share(Pairs(keys, double, most_numbered))
+    triple = named(numbered_counts(texts, numbers, pairs), numbers, 3).union(other_counts(texts, numbers, pairs))
+    sized = [part.withColumn("size", F.lit(i)) for i, part in enumerate((single, double, stored(triple, "triples")), 1)]
     return sized[0].union(sized[1]).union(sized[2]), counts.groupBy("lang").agg(F.sum("found").alias("n"))
 
 
