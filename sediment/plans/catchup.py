@@ -55,18 +55,14 @@ def with_runs(source: DataFrame, column: str, first: str, last: str, lookback_da
 def land_windows(extract: DataFrame, windows: DataFrame, contract: EntityContract, root: str) -> DataFrame:
     """Land each window's rows as a batch and return the manifests of all windows, empty ones included."""
     spark = extract.sparkSession
-    bronze.land(extract, contract, root)
-    built = bronze.build_manifests(spark, root, contract, extract.select("batch_id", "ingest_date"))
-    if built is None:
-        built = spark.createDataFrame([], bronze.MANIFEST_SCHEMA)
+    landed = windows.select("batch_id", F.col("run_date").alias("ingest_date"))
+    bronze.land(extract, contract, root, batches=landed)
+    built = bronze.build_manifests(spark, root, contract, landed)
     bounds = windows.select(
         "batch_id", F.col("run_date").alias("ingest_date"),
         F.col("watermark").cast("string").alias("watermark_used"), F.col("ceiling").cast("string").alias("ceiling_used"),
     )
-    found = bounds.join(built.drop("ingest_date"), "batch_id", "left")
-    empty = {"entity": F.lit(contract.name), "load_type": F.lit(contract.load_type), "row_count": F.lit(0).cast("bigint"),
-             "file_count": F.lit(0), "files": F.array().cast(built.schema["files"].dataType), "arrived_at": F.current_timestamp()}
-    manifests = found.withColumns({name: F.coalesce(name, value) for name, value in empty.items()})
+    manifests = bounds.join(built.drop("ingest_date"), "batch_id")
     path = bronze.manifests_folder(root)
     manifests.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("entity", "ingest_date", "batch_id").parquet(path)
     return spark.read.schema(manifests.schema).parquet(path)

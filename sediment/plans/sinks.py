@@ -34,6 +34,18 @@ def rejects_path(root: str, entity: str) -> str:
     return f"{root.rstrip('/')}/rejects/{entity}"
 
 
+def silver_schema(entity: str) -> str:
+    """Columns of an entity's silver table: its contract, known extra columns, batch and ingest date."""
+    contract = CONTRACTS[entity]
+    typed = [f"`{c.name}` {c.spark_type.simpleString()}" for c in contract.columns]
+    return ", ".join([*typed, *(f"`{c}` string" for c in contract.known_extras), "batch_id string", "ingest_date date"])
+
+
+def read_rejects(spark: SparkSession, root: str, entity: str) -> DataFrame:
+    """The entity's rejects with their reasons; empty while there are none."""
+    return store.read_or_empty(spark, rejects_path(root, entity), f"{silver_schema(entity)}, reject_reason string, entity string")
+
+
 def classified_rows(spark: SparkSession, base: str, entity: str, dates: list | None = None) -> DataFrame:
     """The refine result of an entity, limited to admitted batches of ``dates`` when given."""
     admitted = admitted_batches(manifests(spark, base), object_listing(spark, base))
@@ -95,7 +107,7 @@ def read_silver(spark: SparkSession, root: str, entity: str, dates: list | None
 
     The date list is a partition filter: only those folders are scanned.
     """
-    df = spark.read.parquet(silver_path(root, entity))
+    df = store.read_or_empty(spark, silver_path(root, entity), silver_schema(entity))
     if dates:
         df = df.where(F.col("ingest_date").isin([F.lit(d).cast("date") for d in dates]))
     return df
@@ -165,4 +177,4 @@ def write_rejects_table(spark: SparkSession, base: str, root: str | None = None)
     root = root or work_dir(spark, "rejects")
     write_rejects(classified_rows(spark, base, "orders"), rejects_path(root, "orders"), "orders")
     cols = [*CONTRACTS["orders"].column_names, "ingest_date", "batch_id", "reject_reason", "entity"]
-    return spark.read.parquet(rejects_path(root, "orders")).select(*cols)
+    return read_rejects(spark, root, "orders").select(*cols)

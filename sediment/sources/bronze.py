@@ -117,16 +117,33 @@ def extra_presence(extract: DataFrame, contract: EntityContract) -> DataFrame |
     return extract.groupBy("batch_id").agg(F.max(held).alias("has_extra"))
 
 
+def batch_folder(root: str, entity: str, ingest_date, batch_id: str, source: str = "mysql") -> str:
+    return f"{entity_folder(root, entity, source)}/ingest_date={ingest_date}/batch_id={batch_id}"
+
+
+def land_empty(spark: SparkSession, contract: EntityContract, root: str, batches: list, source: str = "mysql") -> None:
+    """Replace the folder of each batch (batch_id, ingest_date) by one empty part."""
+    nothing = spark.createDataFrame([], ", ".join(f"`{c}` string" for c in contract.column_names)).coalesce(1)
+    for b in batches:
+        nothing.write.mode("overwrite").options(**CSV_OPTIONS).csv(batch_folder(root, contract.name, b.ingest_date, b.batch_id, source))
+
+
 def land(extract: DataFrame, contract: EntityContract, root: str, source: str = "mysql",
-         settings: StorageSettings = SETTINGS) -> None:
+         settings: StorageSettings = SETTINGS, batches: DataFrame | None = None) -> None:
     """Write every batch of an extract as CSV parts under its own folder.
 
+    ``batches`` (batch_id, ingest_date) lists what is being landed; those without
+    rows get one empty part, which replaces what an earlier landing left.
+
     Rows are spread over a batch's planned parts by a hash of their identity
     and written by (ingest_date, batch_id); a batch's folder is replaced as a
     whole, so landing it again leaves no stale parts. A part holds about the
     rows of its batch's own sizing, whatever other batches are landed with it. Batches without the source's extra
     columns are written with the contract columns only.
     """
+    if batches is not None:
+        empty = batches.select("batch_id", "ingest_date").distinct().join(extract.select("batch_id"), "batch_id", "left_anti")
+        land_empty(extract.sparkSession, contract, root, empty.collect(), source)
     presence = extra_presence(extract, contract)
     if presence is None:
         _land_version(extract, contract.column_names, contract, root, source, settings)
@@ -219,7 +236,8 @@ def build_manifests(spark: SparkSession, root: str, contract: EntityContract, la
     """Manifests of the ``landed`` batches (batch_id, ingest_date) of an entity,
     from the files written; None without any.
 
-    Only the folders of their ingest dates are read.
+    Only the folders of their ingest dates are read. A batch without rows has
+    no files in its manifest, since its empty part holds nothing to check.
 
     ``schema_columns`` (batch_id, has_extra) says which batches carry the
     entity's extra columns; the manifest schema lists them after the contract.
@@ -242,6 +260,8 @@ def build_manifests(spark: SparkSession, root: str, contract: EntityContract, la
     )
     parts = parts.join(landed, ["batch_id", "ingest_date"], "left_semi")
     grouped = parts.groupBy("batch_id", "ingest_date").agg(F.sort_array(F.collect_list("f")).alias("files"))
+    grouped = landed.select("batch_id", "ingest_date").distinct().join(grouped, ["batch_id", "ingest_date"], "left")
+    grouped = grouped.withColumn("files", F.coalesce("files", F.array().cast(grouped.schema["files"].dataType)))
     base_schema = [F.struct(F.lit(c.name).alias("name"), F.lit(c.manifest_type).alias("type")) for c in contract.columns]
     extra_schema = [F.struct(F.lit(c).alias("name"), F.lit("string").alias("type")) for c in contract.known_extras]
     if schema_columns is not None and extra_schema:
@@ -280,9 +300,12 @@ def _key_below(path: Column, root: str) -> Column:
 
 
 def land_entities(spark: SparkSession, extracts: dict[str, DataFrame], root: str, source: str = "mysql",
-                  arrived_at=None, parallel: int = 4) -> DataFrame:
+                  arrived_at=None, parallel: int = 4, batches: DataFrame | None = None) -> DataFrame:
     """Land several entities' extracts, then write their manifests after the data.
 
+    ``batches`` (batch_id, entity, ingest_date) lists the batches being landed,
+    those without rows too; by default they are those of the extracts.
+
     Returns all manifests below ``root``; those of earlier landings stay as
     they are unless their batch is landed again.
 
@@ -294,8 +317,9 @@ def land_entities(spark: SparkSession, extracts: dict[str, DataFrame], root: str
     def one(item):
         entity, extract = item
         contract = CONTRACTS[entity]
-        land(extract, contract, root, source)
-        landed = extract.select("batch_id", "ingest_date")
+        landed = None if batches is None else batches.where(F.col("entity") == entity).select("batch_id", "ingest_date")
+        land(extract, contract, root, source, batches=landed)
+        landed = extract.select("batch_id", "ingest_date") if landed is None else landed
         return build_manifests(spark, root, contract, landed, extra_presence(extract, contract), source, arrived_at)
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
