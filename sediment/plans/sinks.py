@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from sediment.contracts import CONTRACTS
 from sediment.operators.arrival import admitted_batches
+from sediment.plans.arrival import listing_view
 from sediment.plans.silver import refine_entity
 from sediment.session import work_dir
 from sediment.sources import store
@@ -46,9 +47,21 @@ def read_rejects(spark: SparkSession, root: str, entity: str) -> DataFrame:
     return store.read_or_empty(spark, rejects_path(root, entity), f"{silver_schema(entity)}, reject_reason string, entity string")
 
 
-def classified_rows(spark: SparkSession, base: str, entity: str, dates: list | None = None) -> DataFrame:
-    """The refine result of an entity, limited to admitted batches of ``dates`` when given."""
-    admitted = admitted_batches(manifests(spark, base), object_listing(spark, base))
+def clear_rejects(spark: SparkSession, root: str, entity: str, batches: list[str]) -> None:
+    """Empty the rejects of batches that no longer count."""
+    known = read_rejects(spark, root, entity)
+    held = [r.batch_id for r in known.where(F.col("batch_id").isin(batches)).select("batch_id").distinct().collect()]
+    schema = T.StructType([f for f in known.schema.fields if f.name != "batch_id"] + [known.schema["batch_id"]])
+    store.clear_partitions(spark, rejects_path(root, entity), schema, "batch_id", held)
+
+
+def classified_rows(spark: SparkSession, base: str, entity: str, dates: list | None = None, state: str | None = None) -> DataFrame:
+    """The refine result of an entity, limited to admitted batches of ``dates`` when given.
+
+    Batches that ``state`` has moved to quarantine are not admitted.
+    """
+    listing = listing_view(spark, base, state) if state else object_listing(spark, base)
+    admitted = admitted_batches(manifests(spark, base), listing)
     if dates is not None:
         admitted = admitted.where(F.col("ingest_date").isin([F.lit(d).cast("date") for d in dates]))
     raw = read_raw(spark, base, entity, with_uid=True)
@@ -84,7 +97,7 @@ def write_rejects(classified: DataFrame, path: str, entity: str) -> None:
 def write_silver(spark: SparkSession, base: str, entity: str, root: str, dates: list | None = None) -> DataFrame:
     """Refine one entity and write silver and rejects; return rows in, written
     and rejected per batch, counted from the same classified rows."""
-    classified = classified_rows(spark, base, entity, dates).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = classified_rows(spark, base, entity, dates, root).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         winners = classified.where(F.col("reject_reason").isNull()).drop("reject_reason")
         touched = dates
