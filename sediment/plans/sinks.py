@@ -21,6 +21,7 @@ from sediment.plans.arrival import listing_view
 from sediment.plans.silver import refine_entity
 from sediment.session import work_dir
 from sediment.sources import store
+from sediment.sources.bronze import entity_folder, scan_delimited
 from sediment.sources.tables import manifests, object_listing, read_raw
 
 LOG = logging.getLogger(__name__)
@@ -55,16 +56,21 @@ def clear_rejects(spark: SparkSession, root: str, entity: str, batches: list[str
     store.clear_partitions(spark, rejects_path(root, entity), schema, "batch_id", held)
 
 
-def classified_rows(spark: SparkSession, base: str, entity: str, dates: list | None = None, state: str | None = None) -> DataFrame:
+def classified_rows(spark: SparkSession, base: str, entity: str, dates: list | None = None, state: str | None = None,
+                    landing: str | None = None) -> DataFrame:
     """The refine result of an entity, limited to admitted batches of ``dates`` when given.
 
-    Batches that ``state`` has moved to quarantine are not admitted.
+    Batches that ``state`` has moved to quarantine are not admitted. With
+    ``landing``, rows come from the files landed there instead of the raw tables.
     """
     listing = listing_view(spark, base, state) if state else object_listing(spark, base)
     admitted = admitted_batches(manifests(spark, base), listing)
     if dates is not None:
         admitted = admitted.where(F.col("ingest_date").isin([F.lit(d).cast("date") for d in dates]))
-    raw = read_raw(spark, base, entity, with_uid=True)
+    if landing:
+        raw = scan_delimited(spark, entity_folder(landing, entity), CONTRACTS[entity], with_extras=True)
+    else:
+        raw = read_raw(spark, base, entity, with_uid=True)
     if dates is not None:
         raw = raw.where(F.col("ingest_date").isin([F.lit(d).cast("date") for d in dates]))
     df = refine_entity(raw, admitted, CONTRACTS[entity])
@@ -94,10 +100,11 @@ def write_rejects(classified: DataFrame, path: str, entity: str) -> None:
     store.clear_partitions(spark, path, schema, "batch_id", stale)
 
 
-def write_silver(spark: SparkSession, base: str, entity: str, root: str, dates: list | None = None) -> DataFrame:
+def write_silver(spark: SparkSession, base: str, entity: str, root: str, dates: list | None = None,
+                 landing: str | None = None) -> DataFrame:
     """Refine one entity and write silver and rejects; return rows in, written
     and rejected per batch, counted from the same classified rows."""
-    classified = classified_rows(spark, base, entity, dates, root).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = classified_rows(spark, base, entity, dates, root, landing).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         winners = classified.where(F.col("reject_reason").isNull()).drop("reject_reason")
         touched = dates

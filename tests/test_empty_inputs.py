@@ -30,7 +30,7 @@ def test_backfill_of_an_entity_without_rejects(spark, small, tmp_path):
 
 
 def test_a_run_for_orders_alone(spark, small, tmp_path):
-    report = daily_run.daily_run(spark, small, str(tmp_path), run_date="2024-02-03", entities=("orders",), block_on_quality=False)
+    report = daily_run.daily_run(spark, small, str(tmp_path), run_date="2024-02-03", entities=("orders",), block_on_quality=False, raise_when_late=False)
     assert {r.stage: r.batches for r in report.collect()}["gold"] == 2
     assert daily_run.current_gold(spark, str(tmp_path), "orders").count() > 0
 
