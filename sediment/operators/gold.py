@@ -75,35 +75,55 @@ def replay_batches(winners: DataFrame, order: DataFrame, keys: list[str], column
     return _latest_per_key(winners.join(order, "batch_id"), keys, columns)
 
 
-def column_stats(df: DataFrame) -> DataFrame:
-    """Per column: rows, NULLs, approximate distinct values, minimum and maximum as text.
+def partial_stats(df: DataFrame, columns: list[str], by: list[str]) -> DataFrame:
+    """Statistics of ``columns`` for each group of ``by`` in a form that can be merged.
 
-    One pass over the table; the distinct estimate uses HyperLogLog++ with a
-    2% relative standard deviation.
+    One pass; distinct values are kept as sketches of a few kilobytes.
     """
+    types = dict(df.dtypes)
     aggs = [F.count(F.lit(1)).alias("_rows")]
-    for c in df.columns:
+    for c in columns:
+        sketched = F.col(c) if types[c] in ("int", "bigint", "string") else F.col(c).cast("string")
         aggs += [
             F.count_if(F.col(c).isNull()).alias(f"{c}__nulls"),
-            F.approx_count_distinct(c, 0.02).alias(f"{c}__ndv"),
+            F.hll_sketch_agg(sketched).alias(f"{c}__sketch"),
             F.min(c).alias(f"{c}__min"),
             F.max(c).alias(f"{c}__max"),
         ]
-    one = df.agg(*aggs)
-    rows = []
-    for c in df.columns:
-        dt = df.schema[c].dataType.simpleString()
-        rows.append(
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col("_rows").alias("rows"),
-                F.col(f"{c}__nulls").cast("bigint").alias("nulls"),
-                F.col(f"{c}__ndv").cast("double").alias("approx_distinct"),
-                _as_text(F.col(f"{c}__min"), dt).alias("min_value"),
-                _as_text(F.col(f"{c}__max"), dt).alias("max_value"),
-            )
+    return df.groupBy(*by).agg(*aggs)
+
+
+def merged_stats(partials: DataFrame, columns: list[str]) -> DataFrame:
+    """Per column: rows, NULLs, approximate distinct values, minimum and maximum as text.
+
+    The distinct estimate has a relative standard deviation of about 2%.
+    """
+    types = dict(partials.dtypes)
+    aggs = [F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("_rows")]
+    for c in columns:
+        aggs += [
+            F.coalesce(F.sum(f"{c}__nulls"), F.lit(0)).cast("bigint").alias(f"{c}__nulls"),
+            F.coalesce(F.hll_sketch_estimate(F.hll_union_agg(f"{c}__sketch")), F.lit(0)).alias(f"{c}__ndv"),
+            F.min(f"{c}__min").alias(f"{c}__min"),
+            F.max(f"{c}__max").alias(f"{c}__max"),
+        ]
+    rows = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.col("_rows").alias("rows"),
+            F.col(f"{c}__nulls").alias("nulls"),
+            F.col(f"{c}__ndv").cast("double").alias("approx_distinct"),
+            _as_text(F.col(f"{c}__min"), types[f"{c}__min"]).alias("min_value"),
+            _as_text(F.col(f"{c}__max"), types[f"{c}__max"]).alias("max_value"),
         )
-    return one.select(F.explode(F.array(*rows)).alias("s")).select("s.*")
+        for c in columns
+    ]
+    return partials.agg(*aggs).select(F.explode(F.array(*rows)).alias("s")).select("s.*")
+
+
+def column_stats(df: DataFrame) -> DataFrame:
+    """The statistics of all columns of a table, in one pass over it."""
+    return merged_stats(partial_stats(df, df.columns, []), df.columns)
 
 
 def _as_text(c, type_name: str):

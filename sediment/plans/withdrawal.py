@@ -19,7 +19,7 @@ from sediment.operators.registry import EVENT_SCHEMA
 from sediment.plans.arrival import listing_view, moves_path, registry_path
 from sediment.plans.daily_run import build_state
 from sediment.plans.gold import default_orders_batch
-from sediment.plans.gold_tables import KEY_RANGE, current_gold, gold_columns, gold_path, key_range, stored_gold, write_key_ranges
+from sediment.plans.gold_tables import KEY_RANGE, current_gold, gold_columns, key_range, stored_gold, write_key_ranges
 from sediment.plans.sinks import clear_rejects, read_silver, write_silver
 from sediment.session import work_dir
 from sediment.sources import store
@@ -56,10 +56,8 @@ def withdraw(spark: SparkSession, base: str, state: str, entity: str, batch_id:
     touched = [r[0] for r in held.select(key_range(contract)).distinct().collect()]  # a range holds a million keys
     kept = stored_gold(spark, state, entity).where(F.col(KEY_RANGE).isin(touched)).where(F.col("batch_id") != batch_id)
     after = kept.select(*columns, "batch_id").unionByName(returned).checkpoint()
-    write_key_ranges(after, state, entity)
     left = {r[0] for r in after.select(key_range(contract)).distinct().collect()}
-    emptied = [str(r) for r in touched if r not in left]
-    store.clear_partitions(spark, gold_path(state, entity), stored_gold(spark, state, entity).schema, KEY_RANGE, emptied)
+    write_key_ranges(after, state, entity, emptied=[r for r in touched if r not in left])
     return held
 
 
