@@ -151,11 +151,15 @@ class Words:
 
 
 class Pairs:
-    """The most frequent pairs of numbered words, numbered in turn by falling frequency."""
+    """The most frequent pairs of numbered words, numbered in turn by falling frequency.
+
+    If they are ``complete``, other pairs of numbered words are infrequent.
+    """
 
     def __init__(self, numbered: DataFrame, frequent: DataFrame, most: int):
         """``numbered`` holds (key, found) and ``frequent`` all pairs as (lang, phrase)."""
-        top = numbered.orderBy(F.desc("found"), "key").limit(most).select("key").toArrow().column(0).to_numpy()
+        top = numbered.orderBy(F.desc("found"), "key").limit(most + 1).select("key").toArrow().column(0).to_numpy()
+        self.complete, top = len(top) <= most, top[:most]
         self.keys, self.order = np.sort(top), np.argsort(top, kind="stable")
         self.by_number = top
         self.frequent = filter_bits(frequent)
@@ -226,7 +230,7 @@ def other_counts(texts: DataFrame, words_of: Broadcast, pairs_of: Broadcast | No
         known = np.zeros(len(both), bool)
         if numbered.any():
             known[numbered] = pairs.read(words_of.value.key(lang, [word[:-1][numbered], word[1:][numbered]])) >= 0
-        open_ = both & ~known
+        open_ = both & ~(numbered if pairs.complete else known)
         for i in np.flatnonzero(open_):
             open_[i] = pairs.frequent[crc32(b" ".join(found[i : i + 2]), start) % FILTER_CELLS]
         either = (known[:-1] | open_[:-1]) & (known[1:] | open_[1:]) & ~(known[:-1] & known[1:])
@@ -241,13 +245,13 @@ def frequent_phrases(texts: DataFrame, most_numbered: int = MOST_NUMBERED) -> tu
 
     A phrase is left out only if it or a part of it is infrequent.
     """
-    share = texts.sparkSession.sparkContext.broadcast  # at most MOST_NUMBERED phrases of each length and a filter
+    share = texts.sparkSession.sparkContext.broadcast  # at most MOST_NUMBERED words, four times as many pairs as numbers, and filters
     counts = stored(text_counts(texts, lambda _, found: (w for w in found if w != BREAK)), "words")
     single = counts.where(F.col("found") >= LEAST_FOUND)
     numbers = share(Words(single, most_numbered))
     keys = stored(numbered_counts(texts, numbers), "pair-keys")
     double = stored(named(keys, numbers, 2).union(other_counts(texts, numbers)), "pairs")
-    pairs = share(Pairs(keys, double, most_numbered))
+    pairs = share(Pairs(keys, double, 4 * most_numbered))
     triple = named(numbered_counts(texts, numbers, pairs), numbers, 3).union(other_counts(texts, numbers, pairs))
     sized = [part.withColumn("size", F.lit(i)) for i, part in enumerate((single, double, stored(triple, "triples")), 1)]
     return sized[0].union(sized[1]).union(sized[2]), counts.groupBy("lang").agg(F.sum("found").alias("n"))
