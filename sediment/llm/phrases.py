@@ -160,14 +160,16 @@ class Pairs:
         """``numbered`` holds (key, found) and ``frequent`` all pairs as (lang, phrase)."""
         top = numbered.orderBy(F.desc("found"), "key").limit(most + 1).select("key").toArrow().column(0).to_numpy()
         self.complete, top = len(top) <= most, top[:most]
-        self.keys, self.order = np.sort(top), np.argsort(top, kind="stable")
+        order = np.argsort(top, kind="stable")
+        # What comes after the last key finds no number.
+        self.keys, self.order = np.append(top[order], np.iinfo(np.int64).max), np.append(order, -1)
         self.by_number = top
         self.frequent = filter_bits(frequent)
 
     def read(self, key: np.ndarray) -> np.ndarray:
         """Number of each key, or -1."""
         at = np.searchsorted(self.keys, key)
-        return np.where(np.append(self.keys, -1)[at] == key, np.append(self.order, -1)[at], -1)
+        return np.where(self.keys[at] == key, self.order[at], -1)
 
 
 def numbered_counts(texts: DataFrame, words_of: Broadcast, pairs_of: Broadcast | None = None) -> DataFrame:
