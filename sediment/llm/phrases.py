@@ -9,7 +9,8 @@ with the word behind them, which gives phrases of three words.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
+from itertools import repeat
 from zlib import crc32
 
 import numpy as np
@@ -49,22 +50,29 @@ def words(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(CUT).replace(BREAK, b" \xff ").split() + [BREAK]
 
 
-def text_counts(texts: DataFrame, parts: Callable[[str, list[bytes]], Iterable[bytes]]) -> DataFrame:
-    """(lang, phrase, found): how often each of the ``parts`` of the texts' words occurs."""
+def text_batch(lang: str, found: Counter) -> pa.RecordBatch:
+    """(lang, phrase, found) of counted phrases."""
+    phrases = pa.array(list(found), pa.binary()).cast(pa.string())
+    return pa.RecordBatch.from_arrays(
+        [pa.array([lang] * len(found), pa.string()), phrases, pa.array(list(found.values()), pa.int64())], ["lang", "phrase", "found"]
+    )
+
+
+def word_counts(texts: DataFrame) -> DataFrame:
+    """(lang, phrase, found): how often each word occurs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, Counter] = defaultdict(Counter)
 
         def counted() -> Iterator[pa.RecordBatch]:
             for lang, found in counts.items():
-                phrases = pa.array(list(found), pa.binary()).cast(pa.string())
-                columns = [pa.array([lang] * len(found), pa.string()), phrases, pa.array(list(found.values()), pa.int64())]
-                yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "found"])
+                found.pop(BREAK, None)
+                yield text_batch(lang, found)
             counts.clear()
 
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                counts[lang].update(parts(lang, words(text.as_py())))
+                counts[lang].update(words(text.as_py()))
                 if len(counts[lang]) >= BATCH_WORDS // 4:
                     yield from counted()
         yield from counted()
@@ -128,7 +136,7 @@ class Words:
         if lang not in self.tables:
             self.tables[lang] = {word: i for i, word in enumerate(self.words.get(lang, ()))} | {BREAK: -2}
         numbers, start = self.tables[lang], crc32(lang.encode() + b" ")
-        known = np.fromiter((numbers.get(w, -1) for w in found), np.int64, len(found))
+        known = np.fromiter(map(numbers.get, found, repeat(-1)), np.int64, len(found))
         for i in np.flatnonzero(known == -1):
             if self.frequent[crc32(found[i], start) % FILTER_CELLS]:
                 known[i] = -3
@@ -172,42 +180,81 @@ class Pairs:
         return np.where(self.keys[at] == key, self.order[at], -1)
 
 
-def numbered_counts(texts: DataFrame, words_of: Broadcast, pairs_of: Broadcast | None = None) -> DataFrame:
-    """(key, found) of frequent phrases whose parts all have numbers: pairs of words, or a pair and the word behind it."""
+def split_pairs(numbers: Words, lang: str, found: list[bytes]) -> tuple[np.ndarray, np.ndarray, Iterator[bytes]]:
+    """The pairs of words of a text that can be frequent: first and last word of
+    those with numbers, and the texts of the others."""
+    word = numbers.read(lang, found)
+    first, last = word[:-1], word[1:]
+    numbered = (first >= 0) & (last >= 0)
+    wanted = (word >= 0) | (word == -3)
+    others = np.flatnonzero(wanted[:-1] & wanted[1:] & ~numbered)
+    return first[numbered], last[numbered], (b" ".join(found[i : i + 2]) for i in others)
+
+
+def split_triples(numbers: Words, pairs: Pairs, lang: str, found: list[bytes]) -> tuple[np.ndarray, np.ndarray, Iterator[bytes]]:
+    """The phrases of three words of a text that can be frequent: pair and last
+    word of those with numbers, and the texts of the others."""
+    word = numbers.read(lang, found)
+    first, last = word[:-1], word[1:]
+    numbered = (first >= 0) & (last >= 0)
+    pair = np.full(len(first), -1, np.int64)
+    if numbered.any():
+        pair[numbered] = pairs.read(numbers.key(lang, [first[numbered], last[numbered]]))
+    known = pair >= 0
+    wanted = (word >= 0) | (word == -3)
+    open_ = wanted[:-1] & wanted[1:] & ~(numbered if pairs.complete else known)
+    start = crc32(lang.encode() + b" ")
+    for i in np.flatnonzero(open_):
+        open_[i] = pairs.frequent[crc32(b" ".join(found[i : i + 2]), start) % FILTER_CELLS]
+    both = known[:-1] & known[1:]
+    either = np.flatnonzero((known | open_)[:-1] & (known | open_)[1:] & ~both)
+    return pair[:-1][both], word[2:][both], (b" ".join(found[i : i + 3]) for i in either)
+
+
+def phrase_counts(texts: DataFrame, words_of: Broadcast, pairs_of: Broadcast | None = None) -> DataFrame:
+    """(key, lang, phrase, found) of the frequent pairs of words or, given the pairs, phrases of three.
+
+    Phrases whose parts all have numbers have a key, the others a language and a text.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, pairs = words_of.value, pairs_of and pairs_of.value
+        held: dict[str, list[tuple[np.ndarray, np.ndarray]]] = defaultdict(list)
+        others: dict[str, Counter] = defaultdict(Counter)
 
-        def counted(held: dict[str, list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        def counted() -> Iterator[pa.RecordBatch]:
             for lang, parts in held.items():
-                word = np.concatenate(parts)
-                first, last = word[:-1], word[1:]
-                both = (first >= 0) & (last >= 0)
-                if pairs:
-                    pair = np.where(both, pairs.read(numbers.key(lang, [first, last])), -1)
-                    first, last, both = pair[:-1], word[2:], (pair[:-1] >= 0) & (pair[1:] >= 0)
-                first, last, found = tiled_counts(first[both], last[both])
+                first, last, found = tiled_counts(*(np.concatenate(side) for side in zip(*parts)))
                 key = pairs.by_number[first] * MOST_NUMBERED + last if pairs else numbers.key(lang, [first, last])
-                yield pa.RecordBatch.from_arrays([pa.array(key, pa.int64()), pa.array(found, pa.int64())], ["key", "found"])
-
-        held, size = defaultdict(list), 0
+                none = pa.nulls(len(key), pa.string())
+                yield pa.RecordBatch.from_arrays([pa.array(key, pa.int64()), none, none, pa.array(found, pa.int64())], names)
+            for lang, found in others.items():
+                yield pa.RecordBatch.from_arrays([pa.nulls(len(found), pa.int64()), *text_batch(lang, found).columns], names)
+            held.clear()
+            others.clear()
+
+        names, size = ["key", "lang", "phrase", "found"], 0
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if lang in numbers.words:
-                    held[lang].append(numbers.read(lang, words(text.as_py())))
-                    size += len(held[lang][-1])
+                found = words(text.as_py())
+                first, last, rest = split_triples(numbers, pairs, lang, found) if pairs else split_pairs(numbers, lang, found)
+                if len(first):
+                    held[lang].append((first, last))
+                others[lang].update(rest)
+                size += len(found)
                 if size >= BATCH_WORDS:
-                    yield from counted(held)
-                    held, size = defaultdict(list), 0
-        yield from counted(held)
+                    yield from counted()
+                    size = 0
+        yield from counted()
 
+    counts = texts.mapInArrow(run, "key bigint, lang string, phrase string, found bigint")
     # Counted per task already, so rows are dealt out before Spark adds them up.
-    counts = texts.mapInArrow(run, "key bigint, found bigint").repartition("key").groupBy("key").agg(F.sum("found").alias("found"))
+    counts = counts.repartition("key", "lang", "phrase").groupBy("key", "lang", "phrase").agg(F.sum("found").alias("found"))
     return counts.where(F.col("found") >= LEAST_FOUND)
 
 
-def named(numbered: DataFrame, words_of: Broadcast, size: int) -> DataFrame:
-    """(lang, phrase, found) of phrases given by their key."""
+def named(counts: DataFrame, words_of: Broadcast, size: int) -> DataFrame:
+    """(lang, phrase, found) of the phrases of ``phrase_counts``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -215,30 +262,8 @@ def named(numbered: DataFrame, words_of: Broadcast, size: int) -> DataFrame:
             columns = [pa.array([lang for lang, _ in found], pa.string()), pa.array([p for _, p in found], pa.binary()).cast(pa.string())]
             yield pa.RecordBatch.from_arrays([*columns, batch.column(1)], ["lang", "phrase", "found"])
 
-    return numbered.mapInArrow(run, "lang string, phrase string, found bigint")
-
-
-def other_counts(texts: DataFrame, words_of: Broadcast, pairs_of: Broadcast | None = None) -> DataFrame:
-    """(lang, phrase, found) of the frequent phrases that ``numbered_counts`` leaves out."""
-
-    def others(lang: str, found: list[bytes]) -> Iterator[bytes]:
-        word = words_of.value.read(lang, found)
-        wanted = ((word >= 0) | (word == -3)) if len(word) else np.empty(0, bool)
-        both = wanted[:-1] & wanted[1:]
-        numbered = (word[:-1] >= 0) & (word[1:] >= 0)
-        if not pairs_of:
-            return (b" ".join(found[i : i + 2]) for i in np.flatnonzero(both & ~numbered))
-        pairs, start = pairs_of.value, crc32(lang.encode() + b" ")
-        known = np.zeros(len(both), bool)
-        if numbered.any():
-            known[numbered] = pairs.read(words_of.value.key(lang, [word[:-1][numbered], word[1:][numbered]])) >= 0
-        open_ = both & ~(numbered if pairs.complete else known)
-        for i in np.flatnonzero(open_):
-            open_[i] = pairs.frequent[crc32(b" ".join(found[i : i + 2]), start) % FILTER_CELLS]
-        either = (known[:-1] | open_[:-1]) & (known[1:] | open_[1:]) & ~(known[:-1] & known[1:])
-        return (b" ".join(found[i : i + 3]) for i in np.flatnonzero(either))
-
-    return text_counts(texts, others).where(F.col("found") >= LEAST_FOUND)
+    numbered = counts.where("key IS NOT NULL").select("key", "found").mapInArrow(run, "lang string, phrase string, found bigint")
+    return numbered.union(counts.where("key IS NULL").select("lang", "phrase", "found"))
 
 
 def frequent_phrases(texts: DataFrame, most_numbered: int = MOST_NUMBERED) -> tuple[DataFrame, DataFrame]:
@@ -248,14 +273,14 @@ def frequent_phrases(texts: DataFrame, most_numbered: int = MOST_NUMBERED) -> tu
     A phrase is left out only if it or a part of it is infrequent.
     """
     share = texts.sparkSession.sparkContext.broadcast  # at most MOST_NUMBERED words, four times as many pairs as numbers, and filters
-    counts = stored(text_counts(texts, lambda _, found: (w for w in found if w != BREAK)), "words")
+    counts = stored(word_counts(texts), "words")
     single = counts.where(F.col("found") >= LEAST_FOUND)
     numbers = share(Words(single, most_numbered))
-    keys = stored(numbered_counts(texts, numbers), "pair-keys")
-    double = stored(named(keys, numbers, 2).union(other_counts(texts, numbers)), "pairs")
-    pairs = share(Pairs(keys, double, 4 * most_numbered))
-    triple = named(numbered_counts(texts, numbers, pairs), numbers, 3).union(other_counts(texts, numbers, pairs))
-    sized = [part.withColumn("size", F.lit(i)) for i, part in enumerate((single, double, stored(triple, "triples")), 1)]
+    keys = stored(phrase_counts(texts, numbers), "pair-keys")
+    double = stored(named(keys, numbers, 2), "pairs")
+    pairs = share(Pairs(keys.where("key IS NOT NULL"), double, 4 * most_numbered))
+    triple = named(stored(phrase_counts(texts, numbers, pairs), "triple-keys"), numbers, 3)
+    sized = [part.withColumn("size", F.lit(i)) for i, part in enumerate((single, double, triple), 1)]
     return sized[0].union(sized[1]).union(sized[2]), counts.groupBy("lang").agg(F.sum("found").alias("n"))
 
 
