@@ -9,6 +9,8 @@ the same pass. Reruns change nothing.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +20,7 @@ from pyspark.sql import types as T
 from sediment.contracts import CONTRACTS
 from sediment.operators.arrival import admitted_batches
 from sediment.plans.arrival import listing_view
-from sediment.plans.silver import refine_entity
+from sediment.plans.silver import refine_entity, refine_from_folder
 from sediment.session import work_dir
 from sediment.sources import store
 from sediment.sources.bronze import entity_folder, scan_delimited
@@ -133,6 +135,35 @@ def read_silver(spark: SparkSession, root: str, entity: str, dates: list | None
     return df
 
 
+def silver_tables(spark: SparkSession, base: str, entities: Iterable[str], admitted: DataFrame, state: str | None = None) -> dict[str, DataFrame]:
+    """Stored silver winners by entity, for jobs that use a table several times.
+
+    They come from ``state``, such as the folder of a daily run. Without it each
+    entity is refined once and stored in the work area, a few at a
+    time from driver threads, since entities do not depend on each other.
+    """
+    if state:
+        return {e: read_silver(spark, state, e) for e in entities}
+    root = work_dir(spark, "silver")
+
+    def build(entity: str) -> DataFrame:
+        winners = refine_from_folder(spark, base, entity, admitted).where(F.col("reject_reason").isNull()).drop("reject_reason")
+        winners.write.parquet(silver_path(root, entity))
+        return spark.read.schema(winners.schema).parquet(silver_path(root, entity))
+
+    entities = list(entities)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return dict(zip(entities, pool.map(build, entities)))
+
+
+def silver_rows(spark: SparkSession, base: str, entity: str, admitted: DataFrame, state: str | None = None) -> DataFrame:
+    """Winners and rejects of an entity: those stored in ``state``, or refined from the landed rows."""
+    if not state:
+        return refine_from_folder(spark, base, entity, admitted)
+    winners = read_silver(spark, state, entity).withColumn("reject_reason", F.lit(None).cast("string"))
+    return winners.unionByName(read_rejects(spark, state, entity).drop("entity"))
+
+
 def scan_silver(spark: SparkSession, base: str, dates=("2024-02-03", "2024-02-29", "2024-03-05")) -> DataFrame:
     """Write silver orders, then read back only the listed ingest dates."""
     root = work_dir(spark, "scan-silver")
