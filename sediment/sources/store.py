@@ -9,6 +9,7 @@ rebalancing instead of a fixed partition count.
 from __future__ import annotations
 
 import hashlib
+import threading
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
@@ -44,28 +45,42 @@ def append_new(df: DataFrame, path: str, keys: list[str], schema: T.StructType |
     return fresh
 
 
+# Settings of a write under way, and what they were before it.
+_writes = {"lock": threading.Lock(), "open": 0, "before": {}}
+
+
 @contextmanager
 def advisory_size(spark: SparkSession, target_bytes: int):
-    """Temporarily aim adaptive shuffle partitions at ``target_bytes`` of Parquet.
+    """Temporarily split the partitions of a rebalanced write at ``target_bytes`` of Parquet.
 
-    Written files should reach the target even when that leaves cores idle,
-    so partition size, not parallelism, decides while this is in effect.
+    The size holds for files only. The steps that compute the rows run in the same
+    query, and their partitions are not merged up to it, since each would sort or
+    aggregate a whole file's rows in one task. Settings belong to the session, so of
+    writes that overlap the first one in sets them and the last one out restores them.
     """
     settings = {
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes * SHUFFLE_TO_PARQUET),
-        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        # Merge only what is smaller than Spark's least partition size.
+        "spark.sql.adaptive.coalescePartitions.minPartitionNum": "1000",
+        # A task holds few table partitions, so it need not sort its rows by them.
+        "spark.sql.maxConcurrentOutputFileWriters": "4",
     }
-    before = {k: spark.conf.get(k, None) for k in settings}
-    for k, v in settings.items():
-        spark.conf.set(k, v)
+    with _writes["lock"]:
+        if not _writes["open"]:
+            _writes["before"] = {k: spark.conf.get(k, None) for k in settings}
+        _writes["open"] += 1
+        for k, v in settings.items():
+            spark.conf.set(k, v)
     try:
         yield
     finally:
-        for k, v in before.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+        with _writes["lock"]:
+            _writes["open"] -= 1
+            for k, v in _writes["before"].items() if not _writes["open"] else ():
+                if v is None:
+                    spark.conf.unset(k)
+                else:
+                    spark.conf.set(k, v)
 
 
 def sized(df: DataFrame, partition_cols: list[str]) -> DataFrame:

@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from sediment.sources.store import append_new, overwrite_partitions, write_sized
+from sediment.sources.store import TARGET_FILE_BYTES, advisory_size, append_new, overwrite_partitions, write_sized
 
 SCHEMA = "id bigint, v string, ingest_date date"
 D1, D2, D3 = dt.date(2024, 2, 1), dt.date(2024, 2, 2), dt.date(2024, 2, 3)
@@ -55,6 +55,23 @@ def test_write_sized_reports_files(spark):
     assert not any(n.startswith("part-") for n in os.listdir(path))
 
 
+def test_rows_of_a_sized_write_are_computed_in_many_tasks(spark):
+    with advisory_size(spark, TARGET_FILE_BYTES):
+        counted = spark.range(3_000_000).groupBy(F.xxhash64("id").alias("key")).count()
+        assert counted.rdd.getNumPartitions() > 1
+
+
+def test_overlapping_writes_leave_the_session_as_it_was(spark):
+    names = ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.parallelismFirst"]
+    before = [spark.conf.get(k) for k in names]
+    first, second = advisory_size(spark, TARGET_FILE_BYTES), advisory_size(spark, TARGET_FILE_BYTES)
+    first.__enter__()
+    second.__enter__()
+    first.__exit__(None, None, None)
+    second.__exit__(None, None, None)
+    assert [spark.conf.get(k) for k in names] == before
+
+
 def test_expired_silver_is_dropped_only_on_request(spark):
     from sediment.plans.audit import drop_expired_silver, retention_tiers
 
