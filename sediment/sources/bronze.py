@@ -182,19 +182,20 @@ def part_files(spark: SparkSession, folder: str | list[str]) -> DataFrame:
     """Every data part under landing folders: key, bytes and MD5 of its bytes.
 
     Names starting with '_' or '.' are not parts. A 0-byte part has the MD5 of
-    no bytes.
+    no bytes. The reader leaves such names out: as a filter on the path, the rule would
+    also reach what is joined to the parts, and be tested for each record there.
     """
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.csv")
+        .option("pathGlobFilter", "[!_.]*.csv")
         .load(folder)
     )
     return files.select(
         F.col("path"),
         F.col("length").cast("bigint").alias("bytes"),
         F.md5(F.col("content")).alias("checksum"),
-    ).where(~F.regexp_extract("path", r"([^/]*)$", 1).rlike(r"^[_.]"))
+    )
 
 
 def stored_parts(spark: SparkSession, root: str, contract: EntityContract, source: str = "mysql") -> DataFrame:

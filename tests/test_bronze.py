@@ -122,3 +122,16 @@ def test_a_delivery_is_read_in_its_own_format(spark, tmp_path):
     assert found == [("", "2", "", "", "", "", D, "0042"), ("1", "2", 'Tent; "2|3" persons', " é, ü ", "59.98", "two\nlines", D, "0042")]
     with pytest.raises(AnalysisException):
         read_delivery(spark, str(tmp_path / "missing"), feed)
+
+
+def test_records_are_counted_without_a_test_of_the_file_name_for_each(spark):
+    root = tempfile.mkdtemp(prefix="sediment-bronze-")
+    extract = spark.createDataFrame(ROWS, SCHEMA)
+    land(extract, PRODUCTS, root)
+    folder = f"{local(entity_folder(root, 'products'))}/ingest_date={D}/batch_id=0123456789"
+    for name in ("_unfinished.csv", ".hidden.csv"):
+        with open(f"{folder}/{name}", "w") as out:
+            out.write("1,2\n")
+    manifests = build_manifests(spark, root, PRODUCTS, extract.select("batch_id", "ingest_date"))
+    assert "RLIKE" not in manifests._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.batch_id: r.row_count for r in manifests.collect()} == {"0123456789": 5, "abcdef": 1}
