@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sediment.functions.text import round_half_up
 from sediment.operators.arrival import latest_manifests
 from sediment.operators.gold import batch_order
-from sediment.plans.silver import admitted_table, refine_from_folder
+from sediment.plans.silver import admitted_table, winners_from_folder
 from sediment.sources.tables import manifests
 
 NEVER = "DATE'9999-12-31'"
@@ -70,7 +70,7 @@ def sales_restatements(spark: SparkSession, base: str) -> DataFrame:
     """Every change of a published order day, from all admitted batches of orders and order lines."""
     admitted = admitted_table(spark, base)
     order = batch_order(latest_manifests(manifests(spark, base)))
-    winners = {e: refine_from_folder(spark, base, e, admitted).where("reject_reason IS NULL") for e in ("orders", "order_items")}
+    winners = {e: winners_from_folder(spark, base, e, admitted) for e in ("orders", "order_items")}
     orders = winners["orders"].select("order_id", F.to_date("order_date").alias("order_day"), "ingest_date", "batch_id")
     lines = winners["order_items"].select(
         "order_item_id", F.col("order_item_order_id").alias("order_id"), F.col("order_item_subtotal").alias("subtotal"), "ingest_date", "batch_id"

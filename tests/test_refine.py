@@ -4,7 +4,8 @@ import random
 from pyspark.sql import functions as F
 
 from sediment.contracts import ORDERS
-from sediment.operators.refine import classify, rank_columns, subtract_invalid
+from sediment.operators.refine import classify, rank_columns, subtract_invalid, winners
+from sediment.sources.tables import with_generated_uid
 
 SCHEMA = "order_id bigint, order_date timestamp, order_customer_id bigint, order_status string, " \
          "ingest_date date, batch_id string, batch_ingest_ts timestamp"
@@ -110,3 +111,17 @@ def test_subtract_invalid_is_a_set_without_nulls(spark):
     df = spark.createDataFrame(rows, SCHEMA).drop("batch_ingest_ts")
     out = subtract_invalid(df, ORDERS).collect()
     assert sorted(r.batch_id for r in out) == ["a", "b"]
+
+
+def test_winners_alone_are_those_of_the_classification_and_shuffle_rows_once(spark):
+    rng = random.Random(5)
+    rows = [
+        (rng.choice([None, 1, 2, 3]), rng.choice([None, OD]), rng.choice([10, 11]), rng.choice(["A", "B"]), rng.choice([D1, D2]), rng.choice("ab"), rng.choice([T1, T2]))
+        for _ in range(200)
+    ]
+    df = with_generated_uid(spark.createDataFrame(rows, SCHEMA))
+    group, rank = ["order_id", "ingest_date"], rank_columns(ORDERS, "batch_ingest_ts")
+    alone = winners(df, ORDERS, group, rank, ["batch_id"])
+    assert alone._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    want = classify(df, ORDERS, group, rank).where("reject_reason IS NULL").select(alone.columns)
+    assert sorted(alone.collect()) == sorted(want.collect())
