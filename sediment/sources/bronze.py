@@ -69,12 +69,14 @@ def csv_line(columns: list[str]) -> Column:
     is the writer's own rule for ``CSV_OPTIONS``; ``to_csv`` gives the same
     text but is evaluated row by row outside code generation.
     """
+    special = '[,"\r\n]'
+    values = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns]
     fields = []
-    for c in columns:
-        v = F.coalesce(F.col(c).cast("string"), F.lit(""))
+    for v in values:
         quoted = F.concat(F.lit('"'), F.replace(v, F.lit('"'), F.lit('""')), F.lit('"'))
-        fields.append(F.when(v.rlike('[,"\r\n]'), quoted).otherwise(v))
-    return F.concat_ws(",", *fields)
+        fields.append(F.when(v.rlike(special), quoted).otherwise(v))
+    # Few rows need quotes, so all fields are searched at once first.
+    return F.when(F.concat(*values).rlike(special), F.concat_ws(",", *fields)).otherwise(F.concat_ws(",", *values))
 
 
 def part_sizing(extract: DataFrame, contract: EntityContract, settings: StorageSettings = SETTINGS,
@@ -153,20 +155,27 @@ def land(extract: DataFrame, contract: EntityContract, root: str, source: str =
     _land_version(tagged.where(~F.col("has_extra")), contract.column_names, contract, root, source, settings)
 
 
+def by_part(extract: DataFrame, plan: list, cols: list[str]) -> DataFrame:
+    """The rows of ``extract`` with each part of the ``plan`` (batch_id, parts) as a partition of its own.
+
+    The plan holds a row per batch and goes to the rows, so that they are
+    shuffled once and no batch gathers in one task.
+    """
+    starts = accumulate((r["parts"] for r in plan), initial=0)
+    sizing = extract.sparkSession.createDataFrame([(r["batch_id"], r["parts"], n) for r, n in zip(plan, starts)], "batch_id string, parts int, first int")
+    ident = F.col(ROW_UID) if ROW_UID in extract.columns else F.struct(*[F.col(c) for c in cols])
+    part = F.col("first") + F.pmod(F.xxhash64(ident), F.col("parts")).cast("int")
+    return extract.join(F.broadcast(sizing), "batch_id").repartitionById(sum(r["parts"] for r in plan), part)
+
+
 def _land_version(extract: DataFrame, cols: list[str], contract: EntityContract, root: str, source: str,
                   settings: StorageSettings) -> None:
-    spark = extract.sparkSession
     # One row per batch: small, so it is fetched once and reused as a literal table.
     plan = part_sizing(extract, contract, settings, cols).select("batch_id", "rows_per_file", "parts").collect()
     if not plan:
         return
-    starts = accumulate((r["parts"] for r in plan), initial=0)
-    sizing = spark.createDataFrame([(r["batch_id"], r["parts"], n) for r, n in zip(plan, starts)], "batch_id string, parts int, first int")
     cap = max(r["rows_per_file"] for r in plan)
-    ident = F.col(ROW_UID) if ROW_UID in extract.columns else F.struct(*[F.col(c) for c in cols])
-    # Every planned part is a task of its own, so no two parts share a file.
-    part = F.col("first") + F.pmod(F.xxhash64(ident), F.col("parts")).cast("int")
-    spread = extract.join(sizing, "batch_id").repartitionById(sum(r["parts"] for r in plan), part)
+    spread = by_part(extract, plan, cols)
     out = spread.select(*[F.col(c).cast("string").alias(c) for c in cols], "ingest_date", "batch_id")
     (
         out.write.mode("overwrite")

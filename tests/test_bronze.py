@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from sediment.contracts import CONTRACTS, PRODUCTS, StorageSettings
-from sediment.sources.bronze import build_manifests, entity_folder, land, land_entities, part_sizing, read_delivery, scan_delimited
+from sediment.sources.bronze import build_manifests, by_part, entity_folder, land, land_entities, part_sizing, read_delivery, scan_delimited
 
 SCHEMA = ("product_id bigint, product_category_id bigint, product_name string, product_description string, "
           "product_price string, product_image string, ingest_date date, batch_id string")
@@ -135,3 +135,12 @@ def test_records_are_counted_without_a_test_of_the_file_name_for_each(spark):
     manifests = build_manifests(spark, root, PRODUCTS, extract.select("batch_id", "ingest_date"))
     assert "RLIKE" not in manifests._jdf.queryExecution().optimizedPlan().toString()
     assert {r.batch_id: r.row_count for r in manifests.collect()} == {"0123456789": 5, "abcdef": 1}
+
+
+def test_rows_are_shuffled_once_to_their_parts(spark):
+    extract = spark.createDataFrame(ROWS, SCHEMA)
+    plan = [{"batch_id": "0123456789", "parts": 3}, {"batch_id": "abcdef", "parts": 1}]
+    spread = by_part(extract, plan, PRODUCTS.column_names)
+    assert spread._jdf.queryExecution().executedPlan().toString().count(" Exchange ") == 1
+    placed = {(r.part, r.batch_id) for r in spread.select(F.spark_partition_id().alias("part"), "batch_id").collect()}
+    assert spread.count() == len(ROWS) and len({part for part, _ in placed}) == len(placed)
