@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from sediment.contracts import CONTRACTS
 from sediment.operators.arrival import admitted_batches
 from sediment.plans.arrival import listing_view
-from sediment.plans.silver import refine_entity, refine_from_folder
+from sediment.plans.silver import refine_entity, refine_from_folder, winners_from_folder
 from sediment.session import work_dir
 from sediment.sources import store
 from sediment.sources.bronze import entity_folder, scan_delimited
@@ -147,7 +147,7 @@ def silver_tables(spark: SparkSession, base: str, entities: Iterable[str], admit
     root = work_dir(spark, "silver")
 
     def build(entity: str) -> DataFrame:
-        winners = refine_from_folder(spark, base, entity, admitted).where(F.col("reject_reason").isNull()).drop("reject_reason")
+        winners = winners_from_folder(spark, base, entity, admitted)
         winners.write.parquet(silver_path(root, entity))
         return spark.read.schema(winners.schema).parquet(silver_path(root, entity))
 
@@ -175,7 +175,7 @@ def scan_silver(spark: SparkSession, base: str, dates=("2024-02-03", "2024-02-29
 def write_sized(spark: SparkSession, base: str, target_bytes: int = store.TARGET_FILE_BYTES) -> DataFrame:
     """Write silver orders in files near 128 MB and report the files per ingest date."""
     root = work_dir(spark, "write-sized")
-    winners = classified_rows(spark, base, "orders").where(F.col("reject_reason").isNull()).drop("reject_reason")
+    winners = winners_from_folder(spark, base, "orders")
     return store.write_sized(winners, silver_path(root, "orders"), ["ingest_date"], target_bytes)
 
 
