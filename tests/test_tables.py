@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from oracle import assert_same
 from sediment.contracts import CONTRACTS
 from sediment.plans import analytics, audit, gold, quality, equivalent_sql, silver, steps
+from sediment.sources.tables import read_table
 
 
 def test_silver_orders_matches_its_sql(spark, small):
@@ -127,3 +128,13 @@ def test_raw_scan_reads_only_needed_columns(spark, small):
     text = plan_text(quality.dq_duplicate_pk(spark, small))
     scans = [line for line in text.splitlines() if "ReadSchema: struct<" in line and "raw_orders" not in line]
     assert all("order_status" not in line and "order_date" not in line for line in scans)
+
+
+def test_a_task_reads_no_more_than_it_can_sort(spark, tmp_path):
+    # Random numbers do not compress: ten files of about 4 MB.
+    spark.range(0, 5_000_000, 1, 10).select(F.rand(1).alias("r")).write.parquet(str(tmp_path / "wide.parquet"))
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        assert read_table(spark, str(tmp_path), "wide").rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
