@@ -138,3 +138,11 @@ def test_a_task_reads_no_more_than_it_can_sort(spark, tmp_path):
         assert read_table(spark, str(tmp_path), "wide").rdd.getNumPartitions() > 1
     finally:
         spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
+def test_a_task_reads_a_small_part_of_a_large_table(spark, tmp_path):
+    """Tasks sort what they read, so their share must not grow with the table."""
+    rows = spark.range(0, 8_000_000, 1, 1).select(F.rand(1).alias("x"))
+    rows.write.option("parquet.block.size", 1 << 20).parquet(f"{tmp_path}/large.parquet")
+    parts = read_table(spark, str(tmp_path), "large").select(F.max("_metadata.file_block_length").alias("most"), F.sum("x")).first()
+    assert parts.most <= 8 << 20
