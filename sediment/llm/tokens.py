@@ -17,10 +17,12 @@ from tokenizers import Tokenizer
 
 from sediment.llm.common import documents
 
-# Distinct words a task remembers; beyond it the table starts anew.
-TABLE_WORDS = 500_000
+# Distinct words in each half of the table that a task remembers, some 500 bytes a word.
+HALF_TABLE = 200_000
+# Words encoded in one call, whose full results take much more room than what is kept of them.
+CALL_WORDS = 4096
 # Characters of text whose results are sent on together.
-BATCH_CHARS = 1 << 22
+BATCH_CHARS = 1 << 20
 
 
 class WordTable:
@@ -35,16 +37,24 @@ class WordTable:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.pieces = {i: piece for piece, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
+        self.numbers = {i: str(i) for i in self.pieces}
         self.words: dict[bytes, tuple[int, str, str]] = {}
+        self.earlier: dict[bytes, tuple[int, str, str]] = {}
 
     def learn(self, words: set[bytes]) -> None:
-        new = list(words.difference(self.words))
-        if len(self.words) + len(new) > TABLE_WORDS:
-            self.words, new = {}, list(words)
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        for word, found in zip(new, encoded):
-            ids = found.ids
-            self.words[word] = len(ids), " ".join(map(str, ids)), " ".join(map(self.pieces.__getitem__, ids))
+        """Have all ``words`` in the table. Once it is full, those not met lately leave it."""
+        new = words.difference(self.words)
+        if len(self.words) + len(new) > HALF_TABLE:
+            self.earlier, self.words, new = self.words, {}, words
+        known = new.intersection(self.earlier)
+        self.words.update((word, self.earlier[word]) for word in known)
+        new = list(new.difference(known))
+        for at in range(0, len(new), CALL_WORDS):
+            part = new[at : at + CALL_WORDS]
+            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
+            for word, found in zip(part, encoded):
+                ids = found.ids
+                self.words[word] = len(ids), " ".join(map(self.numbers.__getitem__, ids)), " ".join(map(self.pieces.__getitem__, ids))
 
     def encode(self, words: list[bytes]) -> tuple[int, str, str]:
         """Token count, ids and decoded text of a text given as its words."""

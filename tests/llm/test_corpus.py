@@ -117,6 +117,18 @@ def test_tokens_round_trip(docs, empty, spark):
     assert tokens.encode_documents(empty, path).isEmpty()
 
 
+def test_the_word_table_stays_bounded_and_exact(monkeypatch):
+    monkeypatch.setattr(tokens, "HALF_TABLE", 50)
+    monkeypatch.setattr(tokens, "CALL_WORDS", 7)
+    table, tokenizer = tokens.WordTable(tokens.tokenizer_file()), Tokenizer.from_file(tokens.tokenizer_file())
+    for start in range(0, 400, 20):
+        text = " ".join(["often", *(f"word{i}" for i in range(start, start + 30)), "often"])
+        table.learn(set(text.encode().split()))
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert table.encode(text.encode().split()) == (len(ids), " ".join(map(str, ids)), tokenizer.decode(ids, skip_special_tokens=False))
+        assert len(table.words) + len(table.earlier) <= 100
+
+
 def test_mix_meets_its_targets(docs, empty):
     drawn = mixing.mark_draws(docs).select("row.*", "size", "target", "draws").collect()
     by_source = {}
